@@ -25,8 +25,8 @@ def contains_any(text: Column, keywords: list[str]) -> Column:
 
 
 def code_points(text: Column) -> Column:
-    """The characters of ``text`` as one-code-point strings (an emoji is one element)."""
-    return F.split(text, "", -1)
+    """The characters of ``text`` as one-code-point strings (an emoji is one element; '' gives [])."""
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, "", -1))
 
 
 def remaining_budget(text: Column, budget: int = 140) -> Column:
@@ -46,7 +46,7 @@ def bracket_profile(text: Column) -> Column:
     ``net`` is the final depth, ``low`` the lowest running depth over all prefixes,
     the empty prefix included (so it is at most 0).  Other characters are ignored.
     """
-    only = F.split(F.regexp_replace(text, r"[^()]", ""), "", -1)
+    only = code_points(F.regexp_replace(text, r"[^()]", ""))
     start = F.struct(F.lit(0).cast("long").alias("net"), F.lit(0).cast("long").alias("low"))
 
     def step(acc: Column, ch: Column) -> Column:
@@ -58,4 +58,4 @@ def bracket_profile(text: Column) -> Column:
 
 def letter_signature(word: Column) -> Column:
     """Lower-cased characters of ``word`` sorted by code point and concatenated."""
-    return F.array_join(F.array_sort(F.split(F.lower(word), "", -1)), "")
+    return F.array_join(F.array_sort(code_points(F.lower(word))), "")
