@@ -65,7 +65,7 @@ def term_ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 _TERMS_VALUES = ", ".join(f"('{t}', {i})" for i, t in enumerate(T.LANGUAGES))
 
-ARTICLES_SQL = """
+ARTICLES_CTE = """
 articles AS (
   SELECT line_id,
          substring(line, ts, mid - ts) AS title,
@@ -81,30 +81,30 @@ articles AS (
   WHERE mid > 0 AND ends_with(line, '</text></page>') AND mid + 14 <= length(line) - 13
 )"""
 
-TERMS_SQL = f"terms(term, term_pos) AS (VALUES {_TERMS_VALUES})"
+TERMS_CTE = f"terms(term, term_pos) AS (VALUES {_TERMS_VALUES})"
 
-READ_ARTICLES_SQL = f"WITH {ARTICLES_SQL} SELECT line_id, title, body FROM articles"
+READ_ARTICLES_SQL = f"WITH {ARTICLES_CTE} SELECT line_id, title, body FROM articles"
 
-FILTER_MENTIONS_SQL = (f"WITH {ARTICLES_SQL} SELECT line_id, title FROM articles "
+FILTER_MENTIONS_SQL = (f"WITH {ARTICLES_CTE} SELECT line_id, title FROM articles "
                        "WHERE list_contains(string_split(body, ' '), 'Scala')")
 
-COUNT_MENTIONS_SQL = (f"WITH {ARTICLES_SQL} SELECT 'Java' AS term, "
+COUNT_MENTIONS_SQL = (f"WITH {ARTICLES_CTE} SELECT 'Java' AS term, "
                       "CAST(count(*) FILTER (WHERE list_contains(string_split(body, ' '), 'Java')) AS BIGINT) "
                       "AS n_articles FROM articles")
 
-_COUNTS_SQL = (f"WITH {ARTICLES_SQL}, {TERMS_SQL}, "
+_COUNTS_CTE = (f"WITH {ARTICLES_CTE}, {TERMS_CTE}, "
                "counts AS (SELECT t.term, t.term_pos, count(a.line_id) AS n FROM terms t "
                "LEFT JOIN articles a ON list_contains(string_split(a.body, ' '), t.term) "
                "GROUP BY t.term, t.term_pos) ")
 
-RANK_TERMS_SQL = (_COUNTS_SQL + "SELECT term, CAST(n AS BIGINT) AS n_articles, "
+RANK_TERMS_SQL = (_COUNTS_CTE + "SELECT term, CAST(n AS BIGINT) AS n_articles, "
                   "CAST(row_number() OVER (ORDER BY n DESC, term_pos) AS INTEGER) AS rank FROM counts")
 
-RANK_MATCHED_TERMS_SQL = (_COUNTS_SQL + "SELECT term, CAST(n AS BIGINT) AS n_articles, "
+RANK_MATCHED_TERMS_SQL = (_COUNTS_CTE + "SELECT term, CAST(n AS BIGINT) AS n_articles, "
                           "CAST(row_number() OVER (ORDER BY n DESC, term_pos) AS INTEGER) AS rank "
                           "FROM counts WHERE n > 0")
 
-INVERTED_INDEX_SQL = (f"WITH {ARTICLES_SQL}, {TERMS_SQL} SELECT t.term, a.line_id, a.title "
+INVERTED_INDEX_SQL = (f"WITH {ARTICLES_CTE}, {TERMS_CTE} SELECT t.term, a.line_id, a.title "
                       "FROM terms t JOIN articles a ON list_contains(string_split(a.body, ' '), t.term)")
 
 TERM_RANKING_JOB_SQL = RANK_TERMS_SQL

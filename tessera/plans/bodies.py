@@ -32,23 +32,23 @@ def drop_receding_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.drop_receding_outliers(_bodies(spark, base_dir), 8)
 
 
-BOX_SQL = """
+BOX_CTE = """
 box AS (SELECT min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y,
                greatest(max(x) - min(x), max(y) - min(y)) AS extent FROM bodies),
 fine AS (SELECT b.*, box.min_x, box.min_y, box.extent, CASE WHEN extent = 0 THEN 0 ELSE CAST(least(7, floor((b.x - min_x) / (extent / 8))) AS INTEGER) END AS fx,
                 CASE WHEN extent = 0 THEN 0 ELSE CAST(least(7, floor((b.y - min_y) / (extent / 8))) AS INTEGER) END AS fy
          FROM bodies b, box)"""
 
-BOUNDING_BOX_SQL = ("WITH " + BOX_SQL + " SELECT min_x, max_x, min_y, max_y, max_x - min_x AS width, max_y - min_y AS height, "
+BOUNDING_BOX_SQL = ("WITH " + BOX_CTE + " SELECT min_x, max_x, min_y, max_y, max_x - min_x AS width, max_y - min_y AS height, "
                     "(min_x + max_x) / 2 AS center_x, (min_y + max_y) / 2 AS center_y, extent FROM box")
 
-GRID_BINS_SQL = ("WITH " + BOX_SQL + " SELECT fx AS cell_x, fy AS cell_y, count(*) AS n, sum(mass) AS mass, "
+GRID_BINS_SQL = ("WITH " + BOX_CTE + " SELECT fx AS cell_x, fy AS cell_y, count(*) AS n, sum(mass) AS mass, "
                  "CASE WHEN sum(mass) = 0 THEN any_value(min_x) + (fx + 0.5) * (any_value(extent) / 8) "
                  "ELSE sum(mass * x) / sum(mass) END AS cx, "
                  "CASE WHEN sum(mass) = 0 THEN any_value(min_y) + (fy + 0.5) * (any_value(extent) / 8) "
                  "ELSE sum(mass * y) / sum(mass) END AS cy FROM fine GROUP BY fx, fy")
 
-CENTROID_PYRAMID_SQL = ("WITH " + BOX_SQL + ", levels AS (SELECT unnest(range(4)) AS level), "
+CENTROID_PYRAMID_SQL = ("WITH " + BOX_CTE + ", levels AS (SELECT unnest(range(4)) AS level), "
                         "lv AS (SELECT CAST(l.level AS INTEGER) AS level, f.fx >> (3 - l.level) AS cell_x, "
                         "f.fy >> (3 - l.level) AS cell_y, f.* EXCLUDE (fx, fy) FROM fine f, levels l) "
                         "SELECT level, CAST(cell_x AS INTEGER) AS cell_x, CAST(cell_y AS INTEGER) AS cell_y, count(*) AS n, "
@@ -57,13 +57,13 @@ CENTROID_PYRAMID_SQL = ("WITH " + BOX_SQL + ", levels AS (SELECT unnest(range(4)
                         "CASE WHEN sum(mass) = 0 THEN any_value(min_y) + (cell_y + 0.5) * (any_value(extent) / (1 << level)) "
                         "ELSE sum(mass * y) / sum(mass) END AS cy FROM lv GROUP BY level, cell_x, cell_y")
 
-DENSITY_RASTER_SQL = ("WITH " + BOX_SQL + ", px AS (SELECT CASE WHEN extent = 0 THEN 0 ELSE "
+DENSITY_RASTER_SQL = ("WITH " + BOX_CTE + ", px AS (SELECT CASE WHEN extent = 0 THEN 0 ELSE "
                       "CAST(least(199, floor((b.x - min_x) / extent * 200)) AS INTEGER) END AS px, CASE WHEN extent = 0 "
                       "THEN 0 ELSE CAST(least(199, floor((b.y - min_y) / extent * 200)) AS INTEGER) END AS py "
                       "FROM bodies b, box) SELECT px, py, count(*) AS n, CAST(least(255, 70 + 50 * count(*)) AS INTEGER) "
                       "AS intensity FROM px GROUP BY px, py")
 
-DROP_RECEDING_OUTLIERS_SQL = ("WITH " + BOX_SQL + ", com AS (SELECT sum(mass) AS m, sum(mass * x) / sum(mass) AS mx, "
+DROP_RECEDING_OUTLIERS_SQL = ("WITH " + BOX_CTE + ", com AS (SELECT sum(mass) AS m, sum(mass * x) / sum(mass) AS mx, "
                               "sum(mass * y) / sum(mass) AS my FROM bodies), "
                               "t AS (SELECT f.*, com.*, sqrt((mx - f.x) * (mx - f.x) + (my - f.y) * (my - f.y)) "
                               "AS d FROM fine f, box, com) "

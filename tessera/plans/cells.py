@@ -22,7 +22,7 @@ def stream_changes(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/changes")
 
 
-LATEST_SQL = """
+LATEST_CTE = """
 latest AS (SELECT sheet_id, cell, arg_max_null(value, seq) AS value FROM cell_updates GROUP BY sheet_id, cell),
 wide AS (SELECT s.sheet_id,
                 max(CASE WHEN cell = 'a' THEN value END) AS a, max(CASE WHEN cell = 'b' THEN value END) AS b,
@@ -30,7 +30,7 @@ wide AS (SELECT s.sheet_id,
                 max(CASE WHEN cell = 'draft' THEN value END) AS draft
          FROM (SELECT DISTINCT sheet_id FROM cell_updates) s LEFT JOIN latest l USING (sheet_id) GROUP BY s.sheet_id)"""
 
-STREAM_LATEST_VALUES_SQL = (f"WITH {LATEST_SQL} SELECT sheet_id, a, b, c, total, draft, "
+STREAM_LATEST_VALUES_SQL = (f"WITH {LATEST_CTE} SELECT sheet_id, a, b, c, total, draft, "
                             "CAST(140 - length(draft) AS INTEGER) AS draft_remaining, "
                             "CASE WHEN draft IS NULL THEN NULL WHEN 140 - length(draft) < 0 THEN 'red' "
                             "WHEN 140 - length(draft) < 15 THEN 'orange' ELSE 'green' END AS draft_band FROM wide")

@@ -66,9 +66,9 @@ def corpus_coding_job(spark: SparkSession, base_dir: str, out_dir: str | None =
         F.coalesce(F.col("total_bits"), F.lit(0)).cast("long").alias("total_bits"), F.col("n_lines").cast("long"))
 
 
-LINES_SQL = "src AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, text FROM code_lines)"
+LINES_CTE = "src AS (SELECT DISTINCT ON (file_id, line_no) file_id, line_no, text FROM code_lines)"
 
-BRACKET_AUDIT_SQL = (f"WITH {LINES_SQL}, "
+BRACKET_AUDIT_SQL = (f"WITH {LINES_CTE}, "
                      "b AS (SELECT file_id, line_no, regexp_replace(text, '[^()]', '', 'g') AS br FROM src), "
                      "chars AS (SELECT file_id, line_no, i, substr(br, i, 1) AS c FROM b, range(1, length(br) + 1) t(i)), "
                      "run AS (SELECT file_id, line_no, i, sum(CASE WHEN c = '(' THEN 1 ELSE -1 END) "
@@ -76,7 +76,7 @@ BRACKET_AUDIT_SQL = (f"WITH {LINES_SQL}, "
                      "agg AS (SELECT file_id, line_no, min(depth) AS lo, arg_max(depth, i) AS final FROM run GROUP BY 1, 2) "
                      "SELECT s.file_id, s.line_no, coalesce(a.lo >= 0 AND a.final = 0, true) AS balanced "
                      "FROM src s LEFT JOIN agg a USING (file_id, line_no)")
-NESTING_AUDIT_SQL = (f"WITH {LINES_SQL}, "
+NESTING_AUDIT_SQL = (f"WITH {LINES_CTE}, "
                      "files AS (SELECT file_id, count(*) AS n_lines, "
                      "string_agg(regexp_replace(text, '[^()]', '', 'g'), '' ORDER BY line_no) AS br FROM src GROUP BY file_id), "
                      "chars AS (SELECT file_id, i, substr(br, i, 1) AS c FROM files, range(1, length(br) + 1) t(i)), "
@@ -86,6 +86,6 @@ NESTING_AUDIT_SQL = (f"WITH {LINES_SQL}, "
                      "SELECT f.file_id, f.n_lines, CAST(coalesce(a.net, 0) AS BIGINT) AS net, "
                      "CAST(coalesce(a.lo, 0) AS BIGINT) AS min_depth, coalesce(a.net, 0) = 0 AND coalesce(a.lo, 0) = 0 "
                      "AS balanced FROM files f LEFT JOIN agg a USING (file_id)")
-DECODE_CORPUS_SQL = f"WITH {LINES_SQL} SELECT file_id, line_no, text FROM src"
-SYMBOL_FREQUENCIES_SQL = (f"WITH {LINES_SQL} SELECT symbol, count(*) AS weight FROM "
+DECODE_CORPUS_SQL = f"WITH {LINES_CTE} SELECT file_id, line_no, text FROM src"
+SYMBOL_FREQUENCIES_SQL = (f"WITH {LINES_CTE} SELECT symbol, count(*) AS weight FROM "
                           "(SELECT unnest(string_split(text, '')) AS symbol FROM src WHERE text <> '') GROUP BY symbol")

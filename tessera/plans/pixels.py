@@ -66,28 +66,28 @@ def color_quantization_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return recoloured
 
 
-CHANNELS_SQL = """
+CHANNELS_CTE = """
 ch AS (SELECT image_id, x, y, rgba,
               CAST((rgba >> 24) & 255 AS INTEGER) AS r, CAST((rgba >> 16) & 255 AS INTEGER) AS g,
               CAST((rgba >> 8) & 255 AS INTEGER) AS b, CAST(rgba & 255 AS INTEGER) AS a FROM pixels)"""
 
-UNPACK_CHANNELS_SQL = f"WITH {CHANNELS_SQL} SELECT image_id, x, y, r, g, b, a FROM ch"
-PACK_CHANNELS_SQL = (f"WITH {CHANNELS_SQL} SELECT image_id, x, y, "
+UNPACK_CHANNELS_SQL = f"WITH {CHANNELS_CTE} SELECT image_id, x, y, r, g, b, a FROM ch"
+PACK_CHANNELS_SQL = (f"WITH {CHANNELS_CTE} SELECT image_id, x, y, "
                      "CAST(CASE WHEN a >= 128 THEN (CAST(a AS BIGINT) << 24) - 4294967296 ELSE CAST(a AS BIGINT) << 24 END "
                      "+ (r << 16) + (g << 8) + b AS INTEGER) AS argb, r / 256.0 AS rf, g / 256.0 AS gf, b / 256.0 AS bf FROM ch")
-BLUR_SQL = f"""{CHANNELS_SQL},
+BLUR_CTE = f"""{CHANNELS_CTE},
 blur AS (SELECT p.image_id, p.x, p.y, CAST(trunc(sum(q.r) / count(*)) AS BIGINT) AS r,
                 CAST(trunc(sum(q.g) / count(*)) AS BIGINT) AS g, CAST(trunc(sum(q.b) / count(*)) AS BIGINT) AS b,
                 CAST(trunc(sum(q.a) / count(*)) AS BIGINT) AS a
          FROM ch p JOIN ch q ON q.image_id = p.image_id AND q.x BETWEEN p.x - 3 AND p.x + 3
                             AND q.y BETWEEN p.y - 3 AND p.y + 3
          GROUP BY p.image_id, p.x, p.y)"""
-BOX_BLUR_SQL = (f"WITH {BLUR_SQL} SELECT image_id, x, y, CAST(CASE WHEN r >= 128 THEN (r << 24) - 4294967296 "
+BOX_BLUR_SQL = (f"WITH {BLUR_CTE} SELECT image_id, x, y, CAST(CASE WHEN r >= 128 THEN (r << 24) - 4294967296 "
                 "ELSE r << 24 END + (g << 16) + (b << 8) + a AS INTEGER) AS rgba FROM blur")
-IMAGE_BLUR_JOB_SQL = (f"WITH {BLUR_SQL} SELECT image_id, CAST(max(x) + 1 AS INTEGER) AS width, "
+IMAGE_BLUR_JOB_SQL = (f"WITH {BLUR_CTE} SELECT image_id, CAST(max(x) + 1 AS INTEGER) AS width, "
                       "CAST(max(y) + 1 AS INTEGER) AS height, CAST(sum(r) AS BIGINT) AS sum_r, CAST(sum(g) AS BIGINT) "
                       "AS sum_g, CAST(sum(b) AS BIGINT) AS sum_b, CAST(sum(a) AS BIGINT) AS sum_a FROM blur GROUP BY image_id")
-SEED_STRIDE_SQL = (f"WITH {CHANNELS_SQL}, shape AS (SELECT image_id, count(*) AS n, max(y) + 1 AS h FROM pixels "
+SEED_STRIDE_SQL = (f"WITH {CHANNELS_CTE}, shape AS (SELECT image_id, count(*) AS n, max(y) + 1 AS h FROM pixels "
                    "GROUP BY image_id), seeds AS (SELECT image_id, n, h, unnest(range(32)) AS s FROM shape) "
                    "SELECT c.image_id, CAST(s.s AS INTEGER) AS seed_no, c.x, c.y, c.r, c.g, c.b FROM seeds s "
                    "JOIN ch c ON c.image_id = s.image_id AND c.x * s.h + c.y = s.s * (s.n // 32)")

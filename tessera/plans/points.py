@@ -40,7 +40,7 @@ def quantization_snr(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _LATTICE = ", ".join(f"({i}, {c[0]}, {c[1]}, {c[2]})" for i, c in enumerate(K.lattice_centroids()))
 
-NEAREST_SQL = f"""
+NEAREST_CTE = f"""
 lattice(cluster_id, cx, cy, cz) AS (VALUES {_LATTICE}),
 dists AS (SELECT p.point_id, p.features, l.cluster_id,
                  ((p.features[1] - l.cx) * (p.features[1] - l.cx) + (p.features[2] - l.cy) * (p.features[2] - l.cy))
@@ -49,11 +49,11 @@ dists AS (SELECT p.point_id, p.features, l.cluster_id,
 nearest AS (SELECT point_id, features, CAST(cluster_id AS INTEGER) AS cluster_id, d AS sq_dist FROM dists
             QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY d, cluster_id) = 1)"""
 
-ASSIGN_NEAREST_SQL = f"WITH {NEAREST_SQL} SELECT point_id, cluster_id, sq_dist FROM nearest"
-UPDATE_CENTROIDS_SQL = (f"WITH {NEAREST_SQL} SELECT CAST(l.cluster_id AS INTEGER) AS cluster_id, count(n.point_id) AS n_points, "
+ASSIGN_NEAREST_SQL = f"WITH {NEAREST_CTE} SELECT point_id, cluster_id, sq_dist FROM nearest"
+UPDATE_CENTROIDS_SQL = (f"WITH {NEAREST_CTE} SELECT CAST(l.cluster_id AS INTEGER) AS cluster_id, count(n.point_id) AS n_points, "
                         "coalesce(avg(n.features[1]), l.cx) AS x, coalesce(avg(n.features[2]), l.cy) AS y, "
                         "coalesce(avg(n.features[3]), l.cz) AS z FROM lattice l LEFT JOIN nearest n USING (cluster_id) "
                         "GROUP BY l.cluster_id, l.cx, l.cy, l.cz")
-QUANTIZATION_SNR_SQL = (f"WITH {NEAREST_SQL} SELECT sum(sqrt((features[1] * features[1] + features[2] * features[2]) "
+QUANTIZATION_SNR_SQL = (f"WITH {NEAREST_CTE} SELECT sum(sqrt((features[1] * features[1] + features[2] * features[2]) "
                         "+ features[3] * features[3])) / nullif(sum(sqrt(sq_dist)), 0) AS snr, count(*) AS n_points "
                         "FROM nearest")

@@ -161,7 +161,7 @@ def _like_any(words: list[str]) -> str:
     return "(" + " OR ".join(f"contains(text, '{w}')" for w in words) + ")"
 
 
-POSTS_SQL = """
+POSTS_CTE = """
 valid AS (
   SELECT batch_id, source, payload FROM post_batches
   WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
@@ -180,42 +180,42 @@ merged AS (SELECT * FROM posts
            QUALIFY row_number() OVER (PARTITION BY text ORDER BY "user" DESC, batch_id, position) = 1),
 keysets AS (SELECT DISTINCT "user", text FROM posts)"""
 
-READ_POSTS_JSON_SQL = f"WITH {POSTS_SQL} SELECT batch_id, position, \"user\", text, retweets FROM posts"
-FILTER_KEYWORDS_SQL = (f"WITH {POSTS_SQL} SELECT batch_id, position, \"user\", text, retweets FROM posts "
+READ_POSTS_JSON_SQL = f"WITH {POSTS_CTE} SELECT batch_id, position, \"user\", text, retweets FROM posts"
+FILTER_KEYWORDS_SQL = (f"WITH {POSTS_CTE} SELECT batch_id, position, \"user\", text, retweets FROM posts "
                        f"WHERE {_like_any(ANDROID_KEYWORDS)}")
-TRENDING_SQL = (f"WITH {POSTS_SQL} SELECT CAST(row_number() OVER (ORDER BY retweets DESC, text) AS INTEGER) AS rank, "
+TRENDING_SQL = (f"WITH {POSTS_CTE} SELECT CAST(row_number() OVER (ORDER BY retweets DESC, text) AS INTEGER) AS rank, "
                 f"text, \"user\", retweets FROM merged WHERE {_like_any(ANDROID_KEYWORDS + APPLE_KEYWORDS)}")
 POST_TRENDING_JOB_SQL = TRENDING_SQL
-TOP_ROW_SQL = f"WITH {POSTS_SQL} SELECT text, \"user\", retweets FROM merged ORDER BY retweets DESC, text LIMIT 1"
-SORT_BY_POPULARITY_SQL = (f"WITH {POSTS_SQL} SELECT CAST(row_number() OVER (ORDER BY retweets DESC, text) AS BIGINT) "
+TOP_ROW_SQL = f"WITH {POSTS_CTE} SELECT text, \"user\", retweets FROM merged ORDER BY retweets DESC, text LIMIT 1"
+SORT_BY_POPULARITY_SQL = (f"WITH {POSTS_CTE} SELECT CAST(row_number() OVER (ORDER BY retweets DESC, text) AS BIGINT) "
                           "AS rank, text, \"user\", retweets FROM merged")
-DEDUPE_BY_KEY_SQL = (f"WITH {POSTS_SQL} SELECT text, batch_id, position, \"user\", retweets FROM posts "
+DEDUPE_BY_KEY_SQL = (f"WITH {POSTS_CTE} SELECT text, batch_id, position, \"user\", retweets FROM posts "
                      "QUALIFY row_number() OVER (PARTITION BY text ORDER BY batch_id, position) = 1")
-KEYED_UNION_SQL = f"WITH {POSTS_SQL} SELECT text, \"user\", retweets, batch_id, position FROM merged"
-INSERT_MISSING_SQL = (f"WITH {POSTS_SQL}, firsts AS (SELECT * FROM posts WHERE \"user\" IN ('newsdesk', 'techpulse') "
+KEYED_UNION_SQL = f"WITH {POSTS_CTE} SELECT text, \"user\", retweets, batch_id, position FROM merged"
+INSERT_MISSING_SQL = (f"WITH {POSTS_CTE}, firsts AS (SELECT * FROM posts WHERE \"user\" IN ('newsdesk', 'techpulse') "
                       "QUALIFY row_number() OVER (PARTITION BY \"user\", text ORDER BY batch_id, position) = 1) "
                       "SELECT text, \"user\", retweets, batch_id, position FROM firsts WHERE \"user\" = 'newsdesk' "
                       "UNION ALL SELECT text, \"user\", retweets, batch_id, position FROM firsts WHERE \"user\" = "
                       "'techpulse' AND text NOT IN (SELECT text FROM firsts WHERE \"user\" = 'newsdesk')")
-LENGTH_BUDGET_SQL = (f"WITH {POSTS_SQL} SELECT text, CAST(140 - length(text) AS INTEGER) AS remaining, "
+LENGTH_BUDGET_SQL = (f"WITH {POSTS_CTE} SELECT text, CAST(140 - length(text) AS INTEGER) AS remaining, "
                      "CASE WHEN 140 - length(text) < 0 THEN 'red' WHEN 140 - length(text) < 15 THEN 'orange' "
                      "ELSE 'green' END AS band FROM (SELECT DISTINCT text FROM posts)")
-SET_UNION_SQL = f"WITH {POSTS_SQL} SELECT DISTINCT text FROM keysets WHERE \"user\" IN ('gearlog', 'phonetalk')"
-SET_INTERSECT_SQL = (f"WITH {POSTS_SQL} SELECT text FROM keysets WHERE \"user\" = 'gearlog' "
+SET_UNION_SQL = f"WITH {POSTS_CTE} SELECT DISTINCT text FROM keysets WHERE \"user\" IN ('gearlog', 'phonetalk')"
+SET_INTERSECT_SQL = (f"WITH {POSTS_CTE} SELECT text FROM keysets WHERE \"user\" = 'gearlog' "
                      "INTERSECT SELECT text FROM keysets WHERE \"user\" = 'phonetalk'")
-SET_DIFFERENCE_SQL = (f"WITH {POSTS_SQL} SELECT text FROM keysets WHERE \"user\" = 'gearlog' "
+SET_DIFFERENCE_SQL = (f"WITH {POSTS_CTE} SELECT text FROM keysets WHERE \"user\" = 'gearlog' "
                       "EXCEPT SELECT text FROM keysets WHERE \"user\" = 'phonetalk'")
-SET_MAP_SQL = (f"WITH {POSTS_SQL} SELECT trim(lower(text), ' ') AS norm_text, count(*) AS n_texts "
+SET_MAP_SQL = (f"WITH {POSTS_CTE} SELECT trim(lower(text), ' ') AS norm_text, count(*) AS n_texts "
                "FROM (SELECT DISTINCT text FROM posts) GROUP BY 1")
-KEEP_MEMBERS_SQL = (f"WITH {POSTS_SQL} SELECT text, \"user\", retweets FROM merged "
+KEEP_MEMBERS_SQL = (f"WITH {POSTS_CTE} SELECT text, \"user\", retweets FROM merged "
                     "WHERE text IN (SELECT text FROM keysets WHERE \"user\" = 'devcorner')")
-REMOVE_MEMBERS_SQL = (f"WITH {POSTS_SQL} SELECT text, \"user\", retweets FROM merged "
+REMOVE_MEMBERS_SQL = (f"WITH {POSTS_CTE} SELECT text, \"user\", retweets FROM merged "
                       "WHERE text NOT IN (SELECT text FROM keysets WHERE \"user\" = 'devcorner')")
 _SOURCES_VALUES = ", ".join(f"('{s}')" for s in SOURCES)
-GROUP_FORALL_SQL = (f"WITH {POSTS_SQL}, sources(source) AS (VALUES {_SOURCES_VALUES}) "
+GROUP_FORALL_SQL = (f"WITH {POSTS_CTE}, sources(source) AS (VALUES {_SOURCES_VALUES}) "
                     "SELECT s.source, count(p.text) AS n_posts, coalesce(bool_and(length(p.text) <= 140), true) AS all_fit "
                     "FROM sources s LEFT JOIN posts p ON p.\"user\" = s.source GROUP BY s.source")
-GROUP_EXISTS_SQL = (f"WITH {POSTS_SQL}, sources(source) AS (VALUES {_SOURCES_VALUES}) "
+GROUP_EXISTS_SQL = (f"WITH {POSTS_CTE}, sources(source) AS (VALUES {_SOURCES_VALUES}) "
                     "SELECT s.source, count(p.text) AS n_posts, "
                     "coalesce(bool_or(contains(p.text, 'iPhone')), false) AS any_match "
                     "FROM sources s LEFT JOIN posts p ON p.\"user\" = s.source GROUP BY s.source")

@@ -57,7 +57,7 @@ _PRIMARY = r"^t(01|03|11|1801|1803)[0-9]*$"
 _WORK = r"^t(05|1805)[0-9]*$"
 _OTHER = r"^t(02|04|06|07|08|09|10|12|13|14|15|16)[0-9]*$|^t18(0[0246789]|[1-9][0-9])[0-9]*$"
 
-USABLE_SURVEY_SQL = """
+USABLE_SURVEY_CTE = """
 dedup AS (SELECT DISTINCT * FROM survey),
 ids AS (SELECT tucaseid, count(*) AS n_distinct FROM dedup GROUP BY tucaseid),
 complete AS (SELECT tucaseid FROM dedup WHERE telfs IS NOT NULL AND tesex IS NOT NULL AND teage IS NOT NULL
@@ -79,12 +79,12 @@ labelled AS (SELECT tucaseid, telfs,
                          ELSE 'elder' END AS age, primaryNeeds, work, other
              FROM hours)"""
 
-READ_SURVEY_SQL = f"WITH {USABLE_SURVEY_SQL} SELECT tucaseid, n_rows, status FROM status"
-SUM_COLUMN_GROUPS_SQL = f"WITH {USABLE_SURVEY_SQL} SELECT tucaseid, primaryNeeds, work, other FROM hours"
-RECODE_BUCKETS_SQL = f"WITH {USABLE_SURVEY_SQL} SELECT tucaseid, working, sex, age FROM labelled"
-ACTIVITY_SUMMARY_SQL = (f"WITH {USABLE_SURVEY_SQL} SELECT tucaseid, working, sex, age, primaryNeeds, work, other "
+READ_SURVEY_SQL = f"WITH {USABLE_SURVEY_CTE} SELECT tucaseid, n_rows, status FROM status"
+SUM_COLUMN_GROUPS_SQL = f"WITH {USABLE_SURVEY_CTE} SELECT tucaseid, primaryNeeds, work, other FROM hours"
+RECODE_BUCKETS_SQL = f"WITH {USABLE_SURVEY_CTE} SELECT tucaseid, working, sex, age FROM labelled"
+ACTIVITY_SUMMARY_SQL = (f"WITH {USABLE_SURVEY_CTE} SELECT tucaseid, working, sex, age, primaryNeeds, work, other "
                         "FROM labelled WHERE telfs <= 4")
-GROUPED_MEANS_SQL = (f"WITH {USABLE_SURVEY_SQL} SELECT working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds, "
+GROUPED_MEANS_SQL = (f"WITH {USABLE_SURVEY_CTE} SELECT working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds, "
                      "round(avg(work), 1) AS work, round(avg(other), 1) AS other FROM labelled WHERE telfs <= 4 "
                      "GROUP BY working, sex, age")
 TIME_USAGE_JOB_SQL = GROUPED_MEANS_SQL

@@ -16,13 +16,13 @@ def global_running_max(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.global_running_max(read_table(spark, base_dir, "terrain"))
 
 
-SLOPES_SQL = """
+SLOPES_CTE = """
 t AS (SELECT DISTINCT series_id, idx, height FROM terrain),
 s AS (SELECT series_id, idx, CASE WHEN idx = 0 THEN 0.0 ELSE greatest(height / idx, 0.0) END AS slope FROM t),
 run AS (SELECT series_id, idx, max(slope) OVER (PARTITION BY series_id ORDER BY idx
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_slope FROM s)"""
 
-RUNNING_MAX_SLOPE_SQL = f"WITH {SLOPES_SQL} SELECT series_id, idx, max_slope FROM run"
-GLOBAL_RUNNING_MAX_SQL = (f"WITH {SLOPES_SQL}, top AS (SELECT series_id FROM t GROUP BY series_id "
+RUNNING_MAX_SLOPE_SQL = f"WITH {SLOPES_CTE} SELECT series_id, idx, max_slope FROM run"
+GLOBAL_RUNNING_MAX_SQL = (f"WITH {SLOPES_CTE}, top AS (SELECT series_id FROM t GROUP BY series_id "
                           "ORDER BY count(*) DESC, series_id LIMIT 1) "
                           "SELECT series_id, idx, max_slope FROM run WHERE series_id IN (SELECT series_id FROM top)")

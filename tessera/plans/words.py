@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_signature as signature_of, space_tokens
 from tessera.operators import anagrams as AN
-from tessera.plans.articles import ARTICLES_SQL, read_articles
+from tessera.plans.articles import ARTICLES_CTE, read_articles
 from tessera.sources.words import read_word_list as _read
 from tessera.tables import read_table
 
@@ -48,16 +48,16 @@ def join_contained_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return AN.join_contained_words(probes, read_word_list(spark, base_dir))
 
 
-WORDS_SQL = """
+WORDS_CTE = """
 dict AS (SELECT word_id, regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS word FROM word_list),
 kept AS (SELECT * FROM dict WHERE word <> ''),
 sig AS (SELECT word_id, word, array_to_string(list_sort(string_split(lower(word), '')), '') AS signature FROM kept)"""
 
-READ_WORD_LIST_SQL = f"WITH {WORDS_SQL} SELECT word_id, word FROM kept"
-LETTER_SIGNATURE_SQL = f"WITH {WORDS_SQL} SELECT word_id, word, signature FROM sig"
-ANAGRAM_GROUPS_SQL = (f"WITH {WORDS_SQL} SELECT signature, list_sort(list(DISTINCT word)) AS words, "
+READ_WORD_LIST_SQL = f"WITH {WORDS_CTE} SELECT word_id, word FROM kept"
+LETTER_SIGNATURE_SQL = f"WITH {WORDS_CTE} SELECT word_id, word, signature FROM sig"
+ANAGRAM_GROUPS_SQL = (f"WITH {WORDS_CTE} SELECT signature, list_sort(list(DISTINCT word)) AS words, "
                       "count(DISTINCT word) AS n_words FROM sig GROUP BY signature")
-LOOKUP_ANAGRAMS_SQL = (f"WITH {ARTICLES_SQL}, {WORDS_SQL}, "
+LOOKUP_ANAGRAMS_SQL = (f"WITH {ARTICLES_CTE}, {WORDS_CTE}, "
                        "probes AS (SELECT DISTINCT unnest(string_split(title, ' ')) AS probe FROM articles), "
                        "p AS (SELECT probe, array_to_string(list_sort(string_split(lower(probe), '')), '') AS signature "
                        "FROM probes WHERE probe <> '') "
