@@ -59,3 +59,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "tessera-out", job, uuid.uuid4().hex)
+
+
+def materialize(df, tag: str):
+    """Write ``df`` as Parquet to a new folder below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``; the columnar files also scan faster than
+    checkpointed rows when a loop rereads them.
+    """
+    path = output_dir(df.sparkSession, tag)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
