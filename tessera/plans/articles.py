@@ -108,3 +108,11 @@ INVERTED_INDEX_SQL = (f"WITH {ARTICLES_CTE}, {TERMS_CTE} SELECT t.term, a.line_i
                       "FROM terms t JOIN articles a ON list_contains(string_split(a.body, ' '), t.term)")
 
 TERM_RANKING_JOB_SQL = RANK_TERMS_SQL
+
+
+def rank_from_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ranking computed from the sizes of the inverted index's posting lists."""
+    return T.rank_from_index(T.inverted_index(read_articles(spark, base_dir), T.LANGUAGES))
+
+
+RANK_FROM_INDEX_SQL = RANK_MATCHED_TERMS_SQL

@@ -88,3 +88,17 @@ GROUPED_MEANS_SQL = (f"WITH {USABLE_SURVEY_CTE} SELECT working, sex, age, round(
                      "round(avg(work), 1) AS work, round(avg(other), 1) AS other FROM labelled WHERE telfs <= 4 "
                      "GROUP BY working, sex, age")
 TIME_USAGE_JOB_SQL = GROUPED_MEANS_SQL
+
+
+def grouped_means_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grouped means written as SQL text over the per-respondent summary."""
+    return SV.grouped_means_sql(SV.activity_summary(usable(spark, base_dir)).drop("tucaseid"))
+
+
+def grouped_means_typed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grouped means with the summary record type on the way in and out."""
+    return SV.grouped_means_typed(SV.activity_summary(usable(spark, base_dir)).drop("tucaseid"))
+
+
+GROUPED_MEANS_SQL_SQL = GROUPED_MEANS_SQL
+GROUPED_MEANS_TYPED_SQL = GROUPED_MEANS_SQL
