@@ -24,18 +24,19 @@ def running_max_slope(df: DataFrame, series: str = "series_id", idx: str = "idx"
     Rows repeating (series, idx) are copies and count once.
     """
     b = (F.col(idx) / F.lit(bucket)).cast("long")
+    slope = F.greatest(F.when(F.col(idx) == 0, F.lit(0.0)).otherwise(F.col(value) / F.col(idx)), F.lit(0.0))
     d = df.select(series, idx, value).withColumn("_b", b).repartition(series, "_b")
-    d = d.groupBy(series, "_b", idx).agg(F.max(value).alias("_v"))
-    slope = F.when(F.col(idx) == 0, F.lit(0.0)).otherwise(F.col("_v") / F.col(idx))
-    d = d.withColumn("_s", F.greatest(slope, F.lit(0.0)))
+    d = d.groupBy(series, "_b", idx).agg(F.max(value).alias(value)).withColumn("_s", slope)
     local = F.max("_s").over(Window.partitionBy(series, "_b").orderBy(idx)
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = d.select(series, "_b", idx, local.alias("_local"))
-    maxima = d.groupBy(series, "_b").agg(F.max("_s").alias("_m"))
+    # Bucket maxima straight from the input: a partial aggregate ships one row per bucket
+    # and task (copies do not change a maximum), not every row a second time.
+    maxima = df.select(series, b.alias("_b"), slope.alias("_s")).groupBy(series, "_b").agg(F.max("_s").alias("_m"))
     before = F.max("_m").over(Window.partitionBy(series).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     prefix = maxima.select(series, "_b", F.coalesce(before, F.lit(0.0)).alias("_prefix"))
-    return scanned.join(prefix, [series, "_b"]).select(
-        series, idx, F.greatest(F.col("_local"), F.col("_prefix")).alias("max_slope"))
+    return scanned.join(prefix, [series, "_b"], "left").select(
+        series, idx, F.greatest(F.col("_local"), F.coalesce(F.col("_prefix"), F.lit(0.0))).alias("max_slope"))
 
 
 def longest_series(df: DataFrame, series: str = "series_id", idx: str = "idx") -> DataFrame:

@@ -1,9 +1,9 @@
 """Spatial aggregates over weighted moving points: bounds, grid bins, a centroid pyramid,
 a density raster and the removal of receding outliers.
 
-The bounding box is one global aggregate (one row).  Its values reach every point as
-scalar subqueries, which Catalyst merges into one aggregation and evaluates once, so no
-join is needed.  Cells are then
+The bounding box is one global aggregate (one row of numbers, partially aggregated per
+task); it is computed once and its values enter the plans as literals, so no join is
+needed and the points are scanned once more, not once per use.  Cells are then
 plain integer keys: the finest level is aggregated once (partial aggregates before the
 shuffle) and coarser levels are rolled up from the finest cells, never from the points.
 """
@@ -25,8 +25,9 @@ def bounding_box(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 
 
 def scalars(one_row: DataFrame, names: list[str]) -> dict[str, Column]:
-    """Columns of a one-row DataFrame as scalar subquery expressions."""
-    return {n: one_row.select(n).scalar() for n in names}
+    """The values of a one-row aggregate, computed once, as literal columns."""
+    row = one_row.select(*names).first()
+    return {n: F.lit(row[n]).cast("double") for n in names}
 
 
 def cell_index(v: Column, lo: Column, extent: Column, p: int) -> Column:
