@@ -23,14 +23,25 @@ def distance(a: Sequence[Column], b: Sequence) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def nearest_centroid(coords: Sequence[Column], centroids: Sequence[Sequence]) -> Column:
+def sql_number(v) -> str:
+    """An exact SQL literal: ``123L`` for integers, shortest round-trip ``0.25D`` for floats."""
+    if isinstance(v, int) and not isinstance(v, bool):
+        return f"{v}L"
+    return f"{float(v)!r}D"
+
+
+def nearest_centroid(coords: Sequence[str], centroids: Sequence[Sequence]) -> Column:
     """``struct(dist, cluster_id)`` of the nearest centroid; ties go to the lowest id.
 
-    The k distances are unrolled into one ``least`` over ``struct(dist, id)``, which stays
-    inside generated code (no per-row lambda) and orders by distance, then id.
+    ``coords`` are SQL expressions (column names, ``features[0]``, ...).  The k squared
+    distances are unrolled into one ``least`` over ``named_struct(dist, id)``, which orders by
+    distance, then id, and stays inside generated code.  The expression is built as one SQL
+    text, so a large k costs one parse instead of thousands of client calls.
     """
-    terms = [F.struct(squared_distance(coords, c).alias("dist"), F.lit(i).alias("cluster_id"))
-             for i, c in enumerate(centroids)]
-    if not terms:
+    if not centroids:
         raise ValueError("at least one centroid is needed")
-    return terms[0] if len(terms) == 1 else F.least(*terms)
+    terms = []
+    for i, c in enumerate(centroids):
+        parts = [f"(({x}) - {sql_number(v)}) * (({x}) - {sql_number(v)})" for x, v in zip(coords, c)]
+        terms.append(f"named_struct('dist', {' + '.join(parts)}, 'cluster_id', {i})")
+    return F.expr(terms[0] if len(terms) == 1 else f"least({', '.join(terms)})")

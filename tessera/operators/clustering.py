@@ -25,11 +25,12 @@ def lattice_centroids(steps: Sequence[float] = LATTICE_STEPS) -> list[tuple[floa
     return [(a, b, c) for a in steps for b in steps for c in steps]
 
 
-def feature_columns(col: str = "features", dims: int = 3) -> list[Column]:
-    return [F.col(col)[i] for i in range(dims)]
+def feature_columns(col: str = "features", dims: int = 3) -> list[str]:
+    """SQL expressions of the first ``dims`` elements of an array column."""
+    return [f"`{col}`[{i}]" for i in range(dims)]
 
 
-def assign_nearest(points: DataFrame, coords: Sequence[Column], centroids: Sequence[Sequence],
+def assign_nearest(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence],
                    keep: Sequence[str] = ()) -> DataFrame:
     """Each row with ``cluster_id`` and ``sq_dist`` of its nearest centroid."""
     n = nearest_centroid(coords, centroids)
@@ -41,13 +42,13 @@ def _trunc_div(s: int, n: int) -> int:
     return q if (s >= 0) else -q
 
 
-def cluster_sums(points: DataFrame, coords: Sequence[Column], centroids: Sequence[Sequence],
+def cluster_sums(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence],
                  weight: Column | None = None) -> dict[int, tuple[list, int]]:
     """Per cluster, the weighted coordinate sums and the total weight of its points."""
     w = weight if weight is not None else F.lit(1).cast("long")
     n = nearest_centroid(coords, centroids)
     dims = len(coords)
-    a = points.select(n["cluster_id"].alias("cid"), w.alias("w"), *[c.alias(f"c{i}") for i, c in enumerate(coords)])
+    a = points.select(n["cluster_id"].alias("cid"), w.alias("w"), *[F.expr(c).alias(f"c{i}") for i, c in enumerate(coords)])
     aggs = [F.sum(F.col(f"c{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)]
     rows = a.groupBy("cid").agg(*aggs, F.sum("w").alias("n")).collect()
     return {r["cid"]: ([r[f"s{i}"] for i in range(dims)], r["n"]) for r in rows}
@@ -69,7 +70,7 @@ def _sq(a: Sequence, b: Sequence) -> float:
     return sum((p - q) * (p - q) for p, q in zip(a, b))
 
 
-def kmeans(points: DataFrame, coords: Sequence[Column], seeds: Sequence[Sequence], eta: float, max_rounds: int,
+def kmeans(points: DataFrame, coords: Sequence[str], seeds: Sequence[Sequence], eta: float, max_rounds: int,
            integer: bool = False, stop: str = "each", weight: Column | None = None,
            persist: bool = True) -> tuple[list[tuple], int, dict[int, int]]:
     """Lloyd's algorithm from ``seeds``.
@@ -81,11 +82,11 @@ def kmeans(points: DataFrame, coords: Sequence[Column], seeds: Sequence[Sequence
     """
     dims = len(coords)
     w = weight if weight is not None else F.lit(1).cast("long")
-    data = points.select(*[c.alias(f"_c{i}") for i, c in enumerate(coords)], w.alias("_w"))
+    data = points.select(*[F.expr(c).alias(f"_c{i}") for i, c in enumerate(coords)], w.alias("_w"))
     if persist:
         checkpoint_dir(points.sparkSession)
         data = data.checkpoint(eager=True)
-    cols = [F.col(f"_c{i}") for i in range(dims)]
+    cols = [f"_c{i}" for i in range(dims)]
     centroids = [tuple(c) for c in seeds]
     counts: dict[int, int] = {}
     rounds = 0
@@ -102,13 +103,13 @@ def kmeans(points: DataFrame, coords: Sequence[Column], seeds: Sequence[Sequence
     return centroids, rounds, counts
 
 
-def update_centroids(points: DataFrame, coords: Sequence[Column], centroids: Sequence[Sequence],
+def update_centroids(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence],
                      names: Sequence[str] = ("x", "y", "z")) -> DataFrame:
     """One Lloyd step as a table: cluster_id, n_points and the new means (old centroid when empty)."""
     spark = points.sparkSession
     dims = len(coords)
     n = nearest_centroid(coords, centroids)
-    a = points.select(n["cluster_id"].alias("cluster_id"), *[c.alias(f"_c{i}") for i, c in enumerate(coords)])
+    a = points.select(n["cluster_id"].alias("cluster_id"), *[F.expr(c).alias(f"_c{i}") for i, c in enumerate(coords)])
     means = a.groupBy("cluster_id").agg(F.count("*").alias("n_points"),
                                         *[F.avg(f"_c{i}").alias(f"_m{i}") for i in range(dims)])
     old_schema = T.StructType([T.StructField("cluster_id", T.IntegerType(), False)] +
@@ -119,11 +120,11 @@ def update_centroids(points: DataFrame, coords: Sequence[Column], centroids: Seq
         *[F.coalesce(F.col(f"_m{i}"), F.col(f"_o{i}")).alias(names[i]) for i in range(dims)])
 
 
-def quantization_snr(points: DataFrame, coords: Sequence[Column], centroids: Sequence[Sequence]) -> DataFrame:
+def quantization_snr(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence]) -> DataFrame:
     """sum of point norms / sum of distances to the nearest centroid (NULL when that is 0)."""
     n = nearest_centroid(coords, centroids)
     zero = [0.0] * len(coords)
-    return points.agg(F.sum(F.sqrt(squared_distance(coords, zero))).alias("_sig"),
+    return points.agg(F.sum(F.sqrt(squared_distance([F.expr(c) for c in coords], zero))).alias("_sig"),
                       F.sum(F.sqrt(n["dist"])).alias("_noise"), F.count("*").alias("n_points")).select(
         F.try_divide(F.col("_sig"), F.col("_noise")).alias("snr"), "n_points")
 
@@ -140,7 +141,7 @@ def cluster_profiles(vectors: DataFrame, centroids: Sequence[Sequence], labels:
                      coords: Sequence[str] = ("x", "score"), label_col: str = "lang_index",
                      value_col: str = "score") -> DataFrame:
     """Per non-empty cluster: dominant label (ties: lowest index), its percent, size and exact median value."""
-    n = nearest_centroid([F.col(c) for c in coords], centroids)
+    n = nearest_centroid(list(coords), centroids)
     a = vectors.select(n["cluster_id"].alias("cluster_id"), F.col(label_col).alias("_l"), F.col(value_col).alias("_v"))
     per_label = a.groupBy("cluster_id", "_l").agg(F.count("*").alias("_n"))
     dom = per_label.groupBy("cluster_id").agg(

@@ -103,7 +103,7 @@ def test_integer_kmeans_matches_numpy(spark):
     rows = [(rnd.randrange(0, 15) * 50000, rnd.choice([0, 1, 2, 3, 50, 400, 9000])) for _ in range(2000)]
     df = spark.createDataFrame(rows, "x long, score long").groupBy("x", "score").agg(F.count("*").alias("w"))
     seeds = [(i * 50000, s) for i in range(15) for s in (0, 10, 100)]
-    cents, rounds, _ = K.kmeans(df, [F.col("x"), F.col("score")], seeds, 20, 120, integer=True, stop="sum",
+    cents, rounds, _ = K.kmeans(df, ["x", "score"], seeds, 20, 120, integer=True, stop="sum",
                                 weight=F.col("w"))
     pdf = df.toPandas()
     ref, ref_rounds = _numpy_kmeans(pdf[["x", "score"]].to_numpy(np.int64), pdf["w"].to_numpy(np.int64), seeds, 20,
