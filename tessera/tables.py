@@ -39,9 +39,28 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Raw text tables whose rows are parsed with string functions (split, regex, JSON).
+PARSED = {"article_lines", "posting_lines", "post_batches", "code_lines", "word_list"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when its scan has fewer splits.
+
+    A large input arrives in many splits and is left alone; a file written as one row group
+    would otherwise be parsed by a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema (or the file's own, if undeclared)."""
+    """Read one input table with its declared schema (or the file's own, if undeclared).
+
+    Raw text tables are spread over the cluster before parsing when they arrive in too
+    few splits.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if name in PARSED else df
