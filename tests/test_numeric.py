@@ -55,7 +55,7 @@ def test_wide_group_sum_builds(spark):
     assert SV.sum_column_groups(df).first().other == 346 / 60
 
 
-def test_assign_and_lloyd_reference_cases(spark):
+def test_assign_and_lloyd_known_cases(spark):
     pts = spark.createDataFrame([(i, [float(a), float(b), 0.0]) for i, (a, b) in
                                  enumerate([(1, 1), (1, -1), (-1, 1), (-1, -1)])], "id long, features array<double>")
     got = K.assign_nearest(pts, K.feature_columns(), [(1, 0, 0), (-1, 0, 0)], keep=("id",)).orderBy("id").collect()
@@ -111,7 +111,7 @@ def test_integer_kmeans_matches_numpy(spark):
     assert rounds == ref_rounds and [tuple(c) for c in cents] == [tuple(map(int, c)) for c in ref]
 
 
-def test_spatial_reference_cells(spark):
+def test_spatial_known_cells(spark):
     one = spark.createDataFrame([(1, 123.0, 18.0, 26.0, 0.0, 0.0)], "body_id long, mass double, x double, y double, vx double, vy double")
     pyr = SP.centroid_pyramid(one, 4).collect()
     assert len(pyr) == 4 and all(r.n == 1 and r.mass == 123.0 and (r.cx, r.cy) == (18.0, 26.0) for r in pyr)
@@ -134,7 +134,7 @@ def _line_of_sight(h):
     return out
 
 
-def test_line_of_sight_reference_and_buckets(spark):
+def test_line_of_sight_known_and_buckets(spark):
     df = spark.createDataFrame([(7, i, v) for i, v in enumerate([0.0, 1.0, 8.0, 9.0])], "series_id long, idx long, height double")
     got = [r.max_slope for r in SC.running_max_slope(df).orderBy("idx").collect()]
     assert got == [0.0, 1.0, 4.0, 4.0]

@@ -92,7 +92,7 @@ def _alpha(df):
     return {(r.image_id, r.x, r.y): r.rgba & 255 for r in df.collect()}
 
 
-def test_box_blur_reference_grids(spark):
+def test_box_blur_known_grids(spark):
     px = _pixels(spark, {1: [[0, 1, 2], [3, 4, 5], [6, 7, 8], [50, 11, 16]], 2: [[0, 1, 2, 9], [3, 4, 5, 10], [6, 7, 8, 11]]})
     b1 = _alpha(R.box_blur(px, 1))
     assert b1[(1, 1, 2)] == 12 and [b1[(1, x, 0)] for x in range(3)] == [2, 2, 3]
@@ -172,7 +172,7 @@ def _huffman_cost(weights):
     return cost
 
 
-def test_prefix_code_reference_and_round_trip(spark):
+def test_prefix_code_known_and_round_trip(spark):
     codes = C.prefix_code([("a", 5), (" ", 4), ("c", 2), ("b", 3)])
     assert codes == {"a": "0", " ": "10", "c": "110", "b": "111"}
     assert C.prefix_code([("x", 7)]) == {"x": "0"} and C.prefix_code([]) == {}
