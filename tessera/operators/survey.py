@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import quote, sum_sql
+from tessera.functions.columns import sum_sql
 from tessera.sources.survey import activity_columns
 
 # Activity groups by column-name prefix, in priority order: a column joins the first

@@ -8,7 +8,6 @@ tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import terms as T
 from tessera.session import output_dir

@@ -6,7 +6,6 @@ The 27 fixed centroids are the 3-D lattice with coordinates 0.25, 0.5 and 0.75.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import clustering as K
 from tessera.tables import read_table

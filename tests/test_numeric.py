@@ -1,6 +1,5 @@
 """Survey groups, clustering, spatial aggregates and ordered scans against hand-made rows and plain-Python models."""
 
-import math
 import random
 
 import numpy as np

@@ -6,7 +6,6 @@ import os
 import random
 from collections import Counter, deque
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.functions.text import budget_band, remaining_budget

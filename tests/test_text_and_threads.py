@@ -1,6 +1,5 @@
 """Articles, term rankings, postings and thread operators on small hand-made rows."""
 
-from pyspark.sql import functions as F
 
 from tessera.operators import terms as T
 from tessera.operators import threads as TH
