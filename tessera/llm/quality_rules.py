@@ -78,7 +78,7 @@ def measures(text: Column | str) -> Column:
 
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                      min_line_docs: int = 10, max_line_percent: float = 1.0, min_left_percent: int = 30) -> DataFrame:
-    """One row per input row: ``doc_id``, the counts, ``n_struck_words``, ``base_failed`` and ``kept``.
+    """One row per input row: ``doc_id``, the counts, ``base_failed``, ``kept``, ``n_struck_words`` and ``text_hash``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
     repeated windows.  A line is struck when more than ``min_line_docs`` distinct documents of the
@@ -88,8 +88,9 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
     A null text counts as empty and fails.  Documents without a host form a host of their own.
     Repeated rows each return a row and count as one document.  Other columns are ignored.
     """
-    rows = materialize(docs.select("doc_id", F.col(host).alias("host"), measures("text").alias("m"))
-                       .select("doc_id", "host", "m.*", F.monotonically_increasing_id().alias("row")), "measures")
+    rows = materialize(docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"),
+                                   measures("text").alias("m"))
+                       .select("doc_id", "host", "text_hash", "m.*", F.monotonically_increasing_id().alias("row")), "measures")
     on_host = (rows.select(F.struct("host").alias("site"), "content").distinct()
                .groupBy("site").agg(F.count("*").alias("host_docs")))
     lines = (rows.select("row", F.struct("host").alias("site"),
@@ -104,5 +105,12 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_struck_words")
     return (rows.join(struck, "row", "left").fillna(0, ["n_struck_words"])
-            .select("doc_id", *MEASURES, "n_struck_words", failed.alias("base_failed"),
-                    (~failed & (100 * left >= min_left_percent * F.col("n_words"))).alias("kept")))
+            .select("doc_id", *MEASURES, failed.alias("base_failed"),
+                    (~failed & (100 * left >= min_left_percent * F.col("n_words"))).alias("kept"), "n_struck_words", "text_hash"))
+
+
+def drop_rejected(docs: DataFrame, **limits) -> DataFrame:
+    """The documents that the rules keep, with all their columns and whole texts."""
+    rejected = materialize(quality_verdicts(docs, **limits).where(~F.col("kept")).select("doc_id", "text_hash").distinct(), "rejected")
+    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_hash"])
+    return docs.join(rejected, same, "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, quality_rules, simhash
+from tessera.llm import licenses, line_dedup, mixing, packing, quality_rules, simhash, site_quality, vectors
 from tessera.session import materialize
 from tessera.tables import read_table
 
@@ -33,3 +33,24 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts and the verdict on every document, boilerplate lines of its source struck."""
     return quality_rules.quality_verdicts(read_table(spark, base_dir, "documents"))
+
+
+def find_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line of the documents that repeats an earlier one, and the line it repeats."""
+    return line_dedup.repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return vectors.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of each document from its text, its source and the source's section in its language."""
+    return site_quality.site_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"),
+                                     F.col("source"), F.col("lang"))
+
+
+def find_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that the documents state, with their places."""
+    return licenses.scan_licences(read_table(spark, base_dir, "documents"))

@@ -118,7 +118,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     All columns are kept.  Rows that repeat a ``doc_id`` count as one document.  Rows without a
     ``doc_id`` cannot be told apart and all stay.
     """
-    found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits).where("doc_id is not null")
+    ids = materialize(found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")), "duplicate-ids")
+    once = docs.join(ids.where("doc_id != first or rows > 1").select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(ids.where("doc_id = first and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(*docs.columns)
