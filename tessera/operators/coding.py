@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points
 
-MAX_ALPHABET = 1_114_112  # every Unicode code point
-
 
 def symbol_frequencies(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row per code point occurring in ``text``: symbol and weight (occurrences)."""
@@ -59,19 +57,13 @@ def prefix_code(weights: list[tuple[str, int]]) -> dict[str, str]:
 def fit_prefix_code(freqs: DataFrame) -> DataFrame:
     """symbol, weight, code for every symbol of a frequency table."""
     spark = freqs.sparkSession
-    n = freqs.count()
-    if n > MAX_ALPHABET:
-        raise ValueError(f"{n} symbols exceed the code-point alphabet")
     rows = [(r["symbol"], int(r["weight"])) for r in freqs.collect()]
     codes = prefix_code(rows)
     return spark.createDataFrame([(s, w, codes[s]) for s, w in rows], "symbol string, weight long, code string")
 
 
 def table_rows(table: DataFrame) -> list[tuple[str, str]]:
-    """The (symbol, code) pairs of a fitted table; alphabet-sized, checked before collecting."""
-    n = table.count()
-    if n > MAX_ALPHABET:
-        raise ValueError(f"{n} symbols exceed the code-point alphabet")
+    """The (symbol, code) pairs of a fitted table; alphabet-sized."""
     return [(r["symbol"], r["code"]) for r in table.select("symbol", "code").collect()]
 
 

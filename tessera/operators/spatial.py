@@ -105,14 +105,14 @@ def drop_receding_outliers(df: DataFrame, p: int = 8, speed_factor: float = 2.0,
                    F.sum(mass).alias("_M"), F.sum(F.col(mass) * F.col(x)).alias("_sx"),
                    F.sum(F.col(mass) * F.col(y)).alias("_sy")).select(
         "min_x", "min_y", F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")).alias("extent"),
-        "_M", (F.col("_sx") / F.col("_M")).alias("_cx"), (F.col("_sy") / F.col("_M")).alias("_cy"))
+        "_M", F.try_divide("_sx", "_M").alias("_cx"), F.try_divide("_sy", "_M").alias("_cy"))
     b = scalars(stats, ["min_x", "min_y", "extent", "_M", "_cx", "_cy"])
     e = b["extent"]
     cx_, cy_ = cell_index(F.col(x), b["min_x"], e, p), cell_index(F.col(y), b["min_y"], e, p)
     border = cx_.isin(0, p - 1) | cy_.isin(0, p - 1)
     dx, dy = b["_cx"] - F.col(x), b["_cy"] - F.col(y)
     dist = F.sqrt(dx * dx + dy * dy)
-    v = (F.col(vx) * dx + F.col(vy) * dy) / dist
-    limit = F.lit(speed_factor) * F.sqrt(F.lit(2 * mass_scale) * b["_M"] / dist)
+    v = F.try_divide(F.col(vx) * dx + F.col(vy) * dy, dist)
+    limit = F.lit(speed_factor) * F.sqrt(F.try_divide(F.lit(2 * mass_scale) * b["_M"], dist))
     outlier = border & (dist > F.lit(0.5) * e) & (v < 0) & (-v > limit)
     return df.where(~F.coalesce(outlier, F.lit(False)))

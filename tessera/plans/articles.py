@@ -8,6 +8,7 @@ tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import terms as T
 from tessera.session import output_dir
@@ -19,9 +20,11 @@ def articles(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return parse_articles(read_table(spark, base_dir, "article_lines"))
 
 
-def read_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted articles: line_id, title, body (rejected lines are left out)."""
-    return articles(spark, base_dir)[0]
+def read_articles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted articles: line_id, title, body.  Other lines are written to ``rejected`` below ``out_dir``."""
+    accepted, rejected = articles(spark, base_dir)
+    rejected.write.parquet(f"{out_dir or output_dir(spark, 'read_articles')}/rejected")
+    return accepted
 
 
 def rejected_articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,34 +33,37 @@ def rejected_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_mentions(spark: SparkSession, base_dir: str, term: str = "Scala") -> DataFrame:
-    return T.filter_mentions(read_articles(spark, base_dir), term).select("line_id", "title")
+    return T.filter_mentions(articles(spark, base_dir)[0], term).select("line_id", "title")
 
 
 def count_mentions(spark: SparkSession, base_dir: str, term: str = "Java") -> DataFrame:
-    return T.count_mentions(read_articles(spark, base_dir), term)
+    return T.count_mentions(articles(spark, base_dir)[0], term)
 
 
 def rank_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.rank_terms(read_articles(spark, base_dir))
+    return T.rank_terms(articles(spark, base_dir)[0])
 
 
 def rank_matched_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.rank_matched_terms(read_articles(spark, base_dir))
+    return T.rank_matched_terms(articles(spark, base_dir)[0])
 
 
 def inverted_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.inverted_index(read_articles(spark, base_dir), T.LANGUAGES)
+    return T.inverted_index(articles(spark, base_dir)[0], T.LANGUAGES)
 
 
 def term_ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the article lines, rank the language names and write the ranking.
 
-    Writes ``ranking`` (term, n_articles, rank) and ``rejected`` (line_id, line, reason)
-    as Parquet tables below ``out_dir`` and returns the ranking read back from storage.
+    Writes ``ranking`` (term, n_articles, rank), ``rejected`` (line_id, line, reason) and
+    ``rejected_counts`` (reason, n_lines) as Parquet tables below ``out_dir`` and returns the
+    ranking read back from storage.
     """
     out = out_dir or output_dir(spark, "term_ranking")
     accepted, rejected = articles(spark, base_dir)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    counts = spark.read.parquet(f"{out}/rejected").groupBy("reason").agg(F.count("*").alias("n_lines"))
+    counts.write.mode("overwrite").parquet(f"{out}/rejected_counts")
     T.rank_terms(accepted).write.mode("overwrite").parquet(f"{out}/ranking")
     return spark.read.parquet(f"{out}/ranking")
 
@@ -111,7 +117,7 @@ TERM_RANKING_JOB_SQL = RANK_TERMS_SQL
 
 def rank_from_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ranking computed from the sizes of the inverted index's posting lists."""
-    return T.rank_from_index(T.inverted_index(read_articles(spark, base_dir), T.LANGUAGES))
+    return T.rank_from_index(T.inverted_index(articles(spark, base_dir)[0], T.LANGUAGES))
 
 
 RANK_FROM_INDEX_SQL = RANK_MATCHED_TERMS_SQL

@@ -45,6 +45,12 @@ def decode_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.decode(C.encode(src, table), table)
 
 
+def unrestored(src: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Keys of lines that decoding lost, added or changed."""
+    both = src.select(*KEYS, F.struct("text").alias("a")).join(decoded.select(*KEYS, F.struct("text").alias("b")), list(KEYS), "full")
+    return both.where("not a <=> b").select(*KEYS)
+
+
 def corpus_coding_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the code, write the code table and every line's bits, check that decoding restores
     each line, and return one row of sizes: n_symbols, n_chars, total_bits, n_lines."""
@@ -55,8 +61,7 @@ def corpus_coding_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     C.encode(src, table).write.mode("overwrite").parquet(f"{out}/encoded")
     encoded = spark.read.parquet(f"{out}/encoded")
     decoded = C.decode(encoded, table)
-    bad = decoded.join(src, list(KEYS)).where(decoded["text"] != src["text"]).limit(1).count()
-    if bad:
+    if not unrestored(src, decoded).isEmpty():
         raise ValueError("decoding did not restore every line")
     sizes = table.agg(F.count("*").alias("n_symbols"), F.sum("weight").alias("n_chars"),
                       F.sum(F.col("weight") * F.length("code")).alias("total_bits"))

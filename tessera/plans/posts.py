@@ -29,8 +29,14 @@ def parsed(spark: SparkSession, base_dir: str):
     return parse_posts(read_table(spark, base_dir, "post_batches"))
 
 
-def read_posts_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parsed(spark, base_dir)[0]
+def read_posts_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per post; invalid payloads and objects are written to ``rejected_batches`` and
+    ``rejected_objects`` below ``out_dir``, with their batch_id."""
+    out = out_dir or output_dir(spark, "read_posts_json")
+    good, bad_batches, bad_objects = parsed(spark, base_dir)
+    bad_batches.write.parquet(f"{out}/rejected_batches")
+    bad_objects.write.parquet(f"{out}/rejected_objects")
+    return good
 
 
 def posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,8 +115,11 @@ def set_difference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalise(text):
-    """Lower-case, then strip leading and trailing spaces."""
-    return F.btrim(F.lower(text), F.lit(" "))
+    """Lower-case letter by letter, then strip leading and trailing spaces.
+
+    The two letters whose lower case depends on their place or has two characters are mapped first.
+    """
+    return F.btrim(F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i")), F.lit(" "))
 
 
 def set_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +162,7 @@ def post_trending_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     ranked = _ranked(m, "int")
     ranked.write.mode("overwrite").parquet(f"{out}/ranked")
     table = spark.read.parquet(f"{out}/ranked")
-    table.orderBy("rank").select("user", "text", "retweets").coalesce(1).write.mode("overwrite").json(f"{out}/trending")
+    table.orderBy("rank").select("user", "text", "retweets").write.mode("overwrite").json(f"{out}/trending")
     return table
 
 

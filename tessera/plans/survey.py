@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import survey as SV
 from tessera.session import output_dir
-from tessera.sources.survey import read_survey as _read, validate_survey
+from tessera.sources.survey import checked_rows, read_survey as _read, validate_survey
 from tessera.tables import table_path
 
 
@@ -18,9 +18,18 @@ def usable(spark: SparkSession, base_dir: str) -> DataFrame:
     return validated(spark, base_dir)[1]
 
 
-def read_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per respondent id: n_rows and status (ok, conflict, null_value)."""
-    return validated(spark, base_dir)[0]
+def write_checked(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Write usable rows once to ``usable`` and all others with their status to ``rejected``; return the statuses."""
+    rows = _read(spark, table_path(base_dir, "survey"))
+    status, ok = validate_survey(rows)
+    ok.write.mode("overwrite").parquet(f"{out}/usable")
+    checked_rows(rows).where("status <> 'ok'").drop("_first").write.mode("overwrite").parquet(f"{out}/rejected")
+    return status
+
+
+def read_survey(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per respondent id: n_rows and status (ok, conflict, null_value); the rows are written below ``out_dir``."""
+    return write_checked(spark, base_dir, out_dir or output_dir(spark, "read_survey"))
 
 
 def sum_column_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,12 +49,10 @@ def grouped_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def time_usage_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the survey, write the usable rows, the rejected ids, the per-respondent summary
+    """Validate the survey, write the usable rows, the rejected rows, the per-respondent summary
     and the grouped means (sorted by working, sex, age); return the grouped means."""
     out = out_dir or output_dir(spark, "time_usage")
-    status, ok = validated(spark, base_dir)
-    status.where("status <> 'ok'").write.mode("overwrite").parquet(f"{out}/rejected")
-    ok.write.mode("overwrite").parquet(f"{out}/usable")
+    write_checked(spark, base_dir, out)
     typed = spark.read.parquet(f"{out}/usable")
     SV.activity_summary(typed).write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary").drop("tucaseid")

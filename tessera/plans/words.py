@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import letter_signature as signature_of, space_tokens
 from tessera.operators import anagrams as AN
-from tessera.plans.articles import ARTICLES_CTE, read_articles
+from tessera.plans.articles import ARTICLES_CTE, articles
+from tessera.session import output_dir
 from tessera.sources.words import read_word_list as _read
 from tessera.tables import read_table
 
@@ -16,7 +17,9 @@ def dictionary(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     return _read(read_table(spark, base_dir, "word_list"))
 
 
-def read_word_list(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_word_list(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dictionary's words; how many blank entries were dropped is written to ``dropped`` below ``out_dir``."""
+    dropped_words(spark, base_dir).write.parquet(f"{out_dir or output_dir(spark, 'read_word_list')}/dropped")
     return dictionary(spark, base_dir)[0]
 
 
@@ -26,26 +29,26 @@ def dropped_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def letter_signature(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = read_word_list(spark, base_dir)
+    w = dictionary(spark, base_dir)[0]
     return w.select("word_id", "word", signature_of(F.col("word")).alias("signature"))
 
 
 def anagram_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return AN.anagram_groups(read_word_list(spark, base_dir))
+    return AN.anagram_groups(dictionary(spark, base_dir)[0])
 
 
 def title_probes(spark: SparkSession, base_dir: str) -> DataFrame:
-    titles = read_articles(spark, base_dir).select(F.explode(space_tokens(F.col("title"))).alias("probe"))
+    titles = articles(spark, base_dir)[0].select(F.explode(space_tokens(F.col("title"))).alias("probe"))
     return titles.where(F.col("probe") != "").distinct()
 
 
 def lookup_anagrams(spark: SparkSession, base_dir: str) -> DataFrame:
-    return AN.lookup_anagrams(title_probes(spark, base_dir), read_word_list(spark, base_dir))
+    return AN.lookup_anagrams(title_probes(spark, base_dir), dictionary(spark, base_dir)[0])
 
 
 def join_contained_words(spark: SparkSession, base_dir: str) -> DataFrame:
     probes = read_table(spark, base_dir, "post_batches").select(F.col("source").alias("probe"))
-    return AN.join_contained_words(probes, read_word_list(spark, base_dir))
+    return AN.join_contained_words(probes, dictionary(spark, base_dir)[0])
 
 
 WORDS_CTE = """

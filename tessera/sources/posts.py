@@ -22,7 +22,10 @@ def parse_posts(batches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     reason.  rejected_objects: batch_id, position, object, reason.
     """
     arr = F.from_json(F.col("payload"), "array<string>")
-    all_objects = F.forall(arr, lambda e: F.json_object_keys(e).isNotNull())
+    # Inside brackets, a payload with anything after its array is invalid or more than one item.
+    whole = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).cast("array<variant>")
+    kinds = F.transform(F.when(F.size(whole) == 1, F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>")), F.schema_of_variant)
+    all_objects = F.forall(kinds, lambda kind: kind.startswith("OBJECT"))
     tagged = batches.select("batch_id", "source", arr.alias("_items"),
                             F.coalesce(arr.isNotNull() & all_objects, F.lit(False)).alias("_ok"))
     rejected_batches = tagged.where(~F.col("_ok")).select(

@@ -39,8 +39,8 @@ def checked_rows(df: DataFrame, id_col: str = ID, required: tuple[str, ...] = CO
     """Every input row with its id's ``n_rows``, ``status`` and ``_first`` (true on one row per id).
 
     status is ``conflict`` when the id is on rows that differ, else ``null_value`` when a
-    required code or an activity column is NULL, else ``ok``.  The row text is the JSON
-    array of the row's values: doubles are written in their shortest exact form and a NULL
+    required code or an activity column is NULL, else ``ok``.  Rows are compared by a
+    hash of their text, the JSON array of the row's values: doubles are written in their shortest exact form and a NULL
     keeps its position, so two rows are equal exactly when their texts are.
     """
     others = [c for c in df.columns if c != id_col]
@@ -55,7 +55,7 @@ def checked_rows(df: DataFrame, id_col: str = ID, required: tuple[str, ...] = CO
     FROM (
       SELECT *, count(*) OVER w AS n_rows, min(_k) OVER w AS lo, max(_k) OVER w AS hi,
              bool_and(_c) OVER w AS complete, row_number() OVER (PARTITION BY {cid} ORDER BY _k) AS rn
-      FROM (SELECT *, {row_text} AS _k, {all_not_null_sql(needed)} AS _c FROM {{t}})
+      FROM (SELECT *, sha2({row_text}, 256) AS _k, {all_not_null_sql(needed)} AS _c FROM {{t}})
       WINDOW w AS (PARTITION BY {cid})
     )"""
     return df.sparkSession.sql(sql, t=df)

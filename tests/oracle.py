@@ -36,6 +36,7 @@ def assert_same(df, con, sql: str):
     got = rows(df.collect())
     exp = rows(con.execute(sql).fetchall())
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    missing = [r for r in exp if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(exp)][:3]
+    in_got, in_exp = set(got), set(exp)
+    missing = [r for r in exp if r not in in_got][:3]
+    extra = [r for r in got if r not in in_exp][:3]
     assert got == exp, f"missing {missing}; unexpected {extra}"

@@ -161,7 +161,7 @@ def _balance(s):
 
 
 def test_bracket_audits(spark):
-    good = ["", ".", "()", "(if (zero? x) max (/ 1 x))"]
+    good = ["", ".", "()", "f(g(x), [h(y)]) + (z)"]
     bad = ["(", ")", ")(", "((", ":-)", "())("]
     df = spark.createDataFrame([(0, i, t) for i, t in enumerate(good + bad)], "file_id long, line_no long, text string")
     got = {r.line_no: r.balanced for r in SC.bracket_audit(df).collect()}

@@ -72,8 +72,8 @@ def test_global_rank_is_dense_and_ordered(spark):
 
 
 def test_length_budget_bands(spark):
-    df = spark.createDataFrame([("hello world",), ("foo" * 200,), ("foo blabla 💩 bar",)], "t string")
-    assert [r[0] for r in df.select(remaining_budget(F.col("t"))).collect()] == [129, -460, 124]
+    df = spark.createDataFrame([("two words",), ("xy" * 150,), ("café 🐢 ok",)], "t string")
+    assert [r[0] for r in df.select(remaining_budget(F.col("t"))).collect()] == [131, -160, 131]
     n = spark.createDataFrame([(v,) for v in [52, 15, 12, 0, -1, -5]], "n int")
     assert [r[0] for r in n.select(budget_band(F.col("n"))).collect()] == ["green", "green", "orange", "orange", "red", "red"]
 

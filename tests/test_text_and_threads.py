@@ -8,11 +8,12 @@ from tessera.sources.articles import parse_articles
 from tessera.sources.postings import distinct_postings, parse_postings
 
 ARTICLES = [
-    (1, "Groovy is pretty interesting, and so is Erlang"),
-    (2, "Scala and Java run on the JVM"),
-    (3, "Scala is not purely functional"),
-    (4, "The cool kids like Haskell more than Java"),
-    (5, "Java is for enterprise developers"),
+    (1, "Build scripts in Groovy were replaced, slowly, by Haskell"),
+    (2, "Scala calls Java classes without glue"),
+    (3, "Scala compiles for minutes on old laptops"),
+    (4, "Most Java tutorials begin with a greeting"),
+    (5, "An Erlang node answered before Java woke up"),
+    (6, "Nobody prints Java manuals today"),
 ]
 
 
@@ -38,14 +39,14 @@ def test_rankings_on_known_articles(spark):
     docs = spark.createDataFrame(ARTICLES, "line_id long, body string")
     terms = ["Scala", "Java", "Groovy", "Haskell", "Erlang"]
     ranked = [tuple(r) for r in T.rank_terms(docs, terms).orderBy("rank").collect()]
-    assert ranked == [("Java", 3, 1), ("Scala", 2, 2), ("Groovy", 1, 3), ("Haskell", 1, 4), ("Erlang", 1, 5)]
+    assert ranked == [("Java", 4, 1), ("Scala", 2, 2), ("Groovy", 1, 3), ("Haskell", 1, 4), ("Erlang", 1, 5)]
     index = T.inverted_index(docs.where("line_id <= 3"), ["Scala", "Java"], keep=())
     assert index.groupBy("term").count().count() == 2
     assert T.rank_matched_terms(docs, terms + ["Cobol"]).count() == 5
     assert T.rank_terms(docs, terms + ["Cobol"]).where("term = 'Cobol'").first().n_articles == 0
-    assert T.count_mentions(docs, "Java").first().n_articles == 3
-    # 'Erlang' is glued to nothing, 'interesting,' carries a comma: only whole pieces count
-    assert T.filter_mentions(docs, "interesting").count() == 0
+    assert T.count_mentions(docs, "Java").first().n_articles == 4
+    # 'replaced,' carries a comma: only whole pieces count
+    assert T.filter_mentions(docs, "replaced").count() == 0
 
 
 POSTINGS = ["1,1,,,4,Java", "2,2,,1,7", "2,3,,1,9,", "1,4,,,0,PHP", "2,5,,4,-3", "1,6,,,2,Scala",
