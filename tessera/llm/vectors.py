@@ -52,8 +52,8 @@ def features(vectors: np.ndarray, long: float, as_query: bool) -> np.ndarray:
 def neighbours(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Each row's ``degree`` other rows of largest inner product."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        products = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, len(vectors), QUERIES_AT_ONCE):
+        products = vectors[start:start + QUERIES_AT_ONCE] @ vectors.T
         products[np.arange(len(products)), np.arange(start, start + len(products))] = -np.inf
         found.append(np.argpartition(-products, degree - 1, axis=1)[:, :degree])
     return np.concatenate(found)
