@@ -1,10 +1,10 @@
 """Anagram operators: letter signatures as join keys.
 
 Two words are anagrams exactly when their signatures (lower-cased characters sorted by
-code point) are equal, so every lookup is an equi-join on the signature.  Containment
-(a word spelled from a subset of a probe's letters) is turned into an equi-join too: each
-probe is expanded into the signatures of all its sub-multisets, each paired with the
-letters it leaves over, and those are joined to the dictionary's signatures.
+code point) are equal, so every lookup is an equi-join on the signature.  A word
+that is spelled from some of a probe's letters has its smallest and largest letter among
+them, so the two meet at that pair of letters, of which a probe has few however long it is.
+There the letters are compared, each numbered by its occurrence so that repeats count.
 """
 
 from __future__ import annotations
@@ -33,26 +33,27 @@ def lookup_anagrams(probes: DataFrame, words: DataFrame, probe: str = "probe", w
     return p.join(w, "signature").select(probe, word)
 
 
-def sub_multisets(chars: Column) -> Column:
-    """All (sub, rest) splits of a sorted character array, both as sorted strings."""
-    distinct = F.array_distinct(chars)
-    start = F.array(F.struct(F.lit("").alias("sub"), F.lit("").alias("rest")))
-
-    def add(acc: Column, ch: Column) -> Column:
-        n = F.size(F.filter(chars, lambda c: c == ch))
-        return F.flatten(F.transform(acc, lambda pair: F.transform(
-            F.sequence(F.lit(0), n),
-            lambda k: F.struct(F.concat(pair["sub"], F.repeat(ch, k)).alias("sub"),
-                               F.concat(pair["rest"], F.repeat(ch, n - k)).alias("rest")))))
-
-    return F.aggregate(distinct, start, add)
+def numbered_letters(word: Column) -> Column:
+    """The lower-cased characters sorted by code point, each followed by its occurrence number."""
+    chars = F.array_sort(code_points(F.lower(word)))
+    return F.transform(chars, lambda c, i: F.concat(c, (i - F.array_position(chars, c)).cast("string")))
 
 
 def join_contained_words(probes: DataFrame, words: DataFrame, probe: str = "probe", word: str = "word") -> DataFrame:
     """(probe, word, remainder) for every distinct word whose lower-cased letters are a sub-multiset
     of the probe's; remainder is the probe's letters minus the word's, sorted."""
-    p = probes.select(probe).distinct()
-    splits = p.select(probe, F.explode(sub_multisets(F.array_sort(code_points(F.lower(F.col(probe)))))).alias("_s"))
-    splits = splits.select(probe, F.col("_s.sub").alias("signature"), F.col("_s.rest").alias("remainder"))
-    w = with_signature(words.select(word).distinct(), word)
-    return splits.join(w, "signature").select(probe, word, "remainder")
+    def ends(smallest: Column, largest: Column) -> Column:
+        return F.struct(smallest.alias("smallest"), largest.alias("largest"))
+
+    def letter(numbered: Column) -> Column:
+        return F.substring(numbered, 1, 1)
+
+    nothing = ends(F.lit(""), F.lit(""))
+    p = probes.select(probe).distinct().withColumn("_p", numbered_letters(F.col(probe)))
+    own = F.array_distinct(F.transform("_p", letter))
+    pairs = F.flatten(F.transform(own, lambda c, i: F.transform(F.slice(own, i + 1, F.size(own)), lambda d: ends(c, d))))
+    p = p.select(probe, "_p", F.explode(F.array_append(pairs, nothing)).alias("_ends"))
+    w = words.select(word).distinct().withColumn("_w", numbered_letters(F.col(word)))
+    w = w.withColumn("_ends", F.when(F.size("_w") == 0, nothing).otherwise(ends(letter(F.get("_w", F.lit(0))), letter(F.get("_w", F.size("_w") - 1)))))
+    spelled = p.join(w, "_ends").where(F.size(F.array_except("_w", "_p")) == 0)
+    return spelled.select(probe, word, F.array_join(F.transform(F.array_except("_p", "_w"), letter), "").alias("remainder"))

@@ -1,4 +1,4 @@
-"""Lossless PNG files from pixel tables, written by the executors, one file per image.
+"""Lossless PNG files from pixel tables and back; the executors write and read one file per image.
 
 Each image is encoded inside its own group (``applyInPandas`` by image id), so work is
 spread over images; the file system is reached through ``pyarrow.fs`` and works for local,
@@ -14,7 +14,8 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -92,3 +93,19 @@ def write_png_files(pixels: DataFrame, folder: str, packed_col: str = "rgba", la
     schema = "image_id long, width int, height int, path string, n_bytes long"
     return (pixels.select("image_id", "x", "y", packed_col).groupBy("image_id")
             .applyInPandas(_writer(folder, packed_col, layout), schema))
+
+
+def _pixel_rows(files):
+    for batch in files:
+        for image_id, content in zip(batch["image_id"], batch["content"], strict=True):
+            img = decode_png(content)
+            y, x = np.indices(img.shape[:2], dtype=np.int32).reshape(2, -1)
+            rgba = np.ascontiguousarray(img).view(">i4").ravel().astype(np.int32)
+            yield pd.DataFrame({"image_id": image_id, "x": x, "y": y, "rgba": rgba})
+
+
+def read_png_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(image_id, x, y, rgba)`` of every pixel of the files ``<image_id>.png`` that ``write_png_files`` wrote into ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.png").load(folder)
+    image_id = F.regexp_extract("path", r"(-?[0-9]+)\.png$", 1).cast("long")
+    return files.select(image_id.alias("image_id"), "content").mapInPandas(_pixel_rows, "image_id long, x int, y int, rgba int")
