@@ -92,7 +92,28 @@ def density_raster(df: DataFrame, size: int = 200, x: str = "x", y: str = "y") -
         idx = F.floor((F.col(v) - b[lo]) / e * F.lit(size))
         return F.when(e == 0, F.lit(0)).otherwise(F.least(F.lit(size - 1).cast("long"), idx)).cast("int")
 
-    counts = df.select(pix(x, "min_x").alias("px"), pix(y, "min_y").alias("py")).groupBy("px", "py").count()
+    return _intensities(df.select(pix(x, "min_x").alias("px"), pix(y, "min_y").alias("py")))
+
+
+def density_viewport(df: DataFrame, low: tuple[float, float], high: tuple[float, float], width: int, height: int,
+                     x: str = "x", y: str = "y") -> DataFrame:
+    """A width x height histogram of the positions inside a viewport: px, py, n, intensity.
+
+    ``low`` is the corner of the smallest coordinates and ``high``, which is outside, that of the
+    largest.  Pixels are truncated toward zero, so the first ones reach one pixel beyond ``low``.
+    """
+
+    def pix(v: str, axis: int, size: int) -> Column:
+        return (F.col(v) - F.lit(float(low[axis]))) / F.lit(float(high[axis] - low[axis])) * F.lit(size)
+
+    places = df.select(pix(x, 0, width).alias("px"), pix(y, 1, height).alias("py"))
+    inside = (F.col("px") > -1) & (F.col("px") < width) & (F.col("py") > -1) & (F.col("py") < height)
+    return _intensities(places.where(inside).select(F.col("px").cast("int"), F.col("py").cast("int")))
+
+
+def _intensities(pixels: DataFrame) -> DataFrame:
+    """Count the rows of each pixel; more of them are brighter."""
+    counts = pixels.groupBy("px", "py").count()
     return counts.select("px", "py", F.col("count").alias("n"),
                          F.least(F.lit(255), F.lit(70) + F.lit(50) * F.col("count")).cast("int").alias("intensity"))
 

@@ -28,6 +28,11 @@ def density_raster(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.density_raster(_bodies(spark, base_dir), 200)
 
 
+def density_raster_viewport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fixed region of the bodies' plane as an image of 1024 x 600 pixels."""
+    return SP.density_viewport(_bodies(spark, base_dir), (-2200, -1600), (350, 350), 1024, 600)
+
+
 def drop_receding_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.drop_receding_outliers(_bodies(spark, base_dir), 8)
 
@@ -63,6 +68,11 @@ DENSITY_RASTER_SQL = ("WITH " + BOX_CTE + ", px AS (SELECT CASE WHEN extent = 0
                       "FROM bodies b, box) SELECT px, py, count(*) AS n, CAST(least(255, 70 + 50 * count(*)) AS INTEGER) "
                       "AS intensity FROM px GROUP BY px, py")
 
+DENSITY_RASTER_VIEWPORT_SQL = """
+WITH px AS (SELECT trunc((x + 2200) / 2550 * 1024) AS px, trunc((y + 1600) / 1950 * 600) AS py FROM bodies)
+SELECT CAST(px AS INTEGER) AS px, CAST(py AS INTEGER) AS py, count(*) AS n, CAST(least(255, 70 + 50 * count(*)) AS INTEGER) AS intensity
+FROM px WHERE px BETWEEN 0 AND 1023 AND py BETWEEN 0 AND 599 GROUP BY ALL"""
+
 DROP_RECEDING_OUTLIERS_SQL = ("WITH " + BOX_CTE + ", com AS (SELECT sum(mass) AS m, sum(mass * x) / sum(mass) AS mx, "
                               "sum(mass * y) / sum(mass) AS my FROM bodies), "
                               "t AS (SELECT f.*, com.*, sqrt((mx - f.x) * (mx - f.x) + (my - f.y) * (my - f.y)) "

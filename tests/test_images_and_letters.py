@@ -1,6 +1,7 @@
 from collections import Counter
 
 from tessera.operators.anagrams import join_contained_words
+from tessera.operators.spatial import density_viewport
 from tessera.sources.images import read_png_files, write_png_files
 
 
@@ -21,3 +22,9 @@ def test_words_contained_in_long_and_short_probes(spark):
     count = {t: Counter(t.lower()) for t in probes + words}
     assert sorted((r.probe, r.word, r.remainder) for r in found) == sorted(
         (p, w, "".join(sorted((count[p] - count[w]).elements()))) for p in probes for w in words if count[w] <= count[p])
+
+
+def test_viewport_edges(spark):
+    places = [(-0.9, 0.0), (0.0, 1.9), (9.99, 0.0), (10.0, 0.0), (-1.0, 0.0), (5.0, 4.0), (None, 1.0)]
+    found = density_viewport(spark.createDataFrame(places, "x double, y double"), (0, 0), (10, 4), 10, 2).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 2, 170), (9, 0, 1, 120)}
