@@ -3,8 +3,8 @@
 Word, symbol and repetition counts reject junk by itself.  Boilerplate needs the whole corpus:
 lines are normalised and hashed, each is counted in distinct documents of its host, lines on
 more documents than the limits allow are struck, and a document left with too small a part of
-its words is rejected.  Documents that agree in the rest of their text count once for a line, so
-a text is not taken for boilerplate because it was crawled often.
+its words is rejected.  Exact copies count as one document, so a text is not taken for boilerplate
+because it was crawled often.
 """
 
 from __future__ import annotations
@@ -22,26 +22,24 @@ WHITESPACE = b" \t\n\v\f\r"
 DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURE_TYPE = (", ".join(f"{m} long" for m in MEASURES)
-                + ", content long, lines array<long>, line_words array<long>, line_contexts array<long>")
+                + ", lines array<long>, line_words array<long>")
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def measure(text: str | None) -> tuple:
-    """The counts of one text, a hash of its content, and its distinct normalised lines.
+    """The counts of one text, and the hashes and numbers of words of its distinct normalised lines.
 
     ``n_repeat_words`` counts the words that lie in a three-word window found at least twice.
-    The content hash is the smallest hash of a window, which near copies mostly share.  Each line
-    comes with its number of words and its context: the content hash of the text's other lines.
     """
     raw = (text or "").encode()
-    words, seen, repeated, keys, starts = [], set(), 0, [], []
+    words, seen, repeated, lines = [], set(), 0, {}
     for line in raw.split(b"\n"):
         own = line.split()
         if own:
             repeated += line in seen
             seen.add(line)
-            keys.append(xxh64_intdigest(b" ".join(own).lower().translate(DIGITS_TO_ZERO)))
-            starts.append(len(words))
+            key = xxh64_intdigest(b" ".join(own).lower().translate(DIGITS_TO_ZERO))
+            lines[key] = lines.get(key, 0) + len(own)
             words += own
     n = len(words)
     hashes = np.zeros(n + 2, np.uint64)
@@ -54,24 +52,16 @@ def measure(text: str | None) -> tuple:
         at = np.flatnonzero(np.isin(windows[:-2], twice))
         covered[np.concatenate([at, at + 1, at + 2])] = True
 
-    lines: dict[int, list[int]] = {}
-    if n:
-        for key, size, least in zip(keys, np.diff([*starts, n]).tolist(), np.minimum.reduceat(windows, starts).tolist(), strict=True):
-            line = lines.setdefault(key, [0, least])
-            line[:] = line[0] + size, min(line[1], least)
-    least, *others = sorted(least for _, least in lines.values())[:2] or [0]
-    contexts = [(others or [0])[0] if own == least else least for _, own in lines.values()]
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     blanks = len(raw) - len(raw.translate(None, WHITESPACE))
-    return (n, len(text or "") - blanks, symbols, repeated, int(covered.sum()), np.uint64(least).view(np.int64),
-            np.array([*lines], np.uint64).view(np.int64), [size for size, _ in lines.values()],
-            np.array(contexts, np.uint64).view(np.int64))
+    return (n, len(text or "") - blanks, symbols, repeated, int(covered.sum()),
+            np.array([*lines], np.uint64).view(np.int64), [*lines.values()])
 
 
 def measures(text: Column | str) -> Column:
     @F.pandas_udf(MEASURE_TYPE)
     def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t) for t in texts], columns=[*MEASURES, "content", "lines", "line_words", "line_contexts"])
+        return pd.DataFrame([measure(t) for t in texts], columns=[*MEASURES, "lines", "line_words"])
 
     return of(text)
 
@@ -91,13 +81,11 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
     rows = materialize(docs.select("doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"),
                                    measures("text").alias("m"))
                        .select("doc_id", "host", "text_hash", "m.*", F.monotonically_increasing_id().alias("row")), "measures")
-    on_host = (rows.select(F.struct("host").alias("site"), "content").distinct()
+    on_host = (rows.select(F.struct("host").alias("site"), "text_hash").distinct()
                .groupBy("site").agg(F.count("*").alias("host_docs")))
-    lines = (rows.select("row", F.struct("host").alias("site"),
-                         F.explode(F.arrays_zip("lines", "line_words", "line_contexts")).alias("l"))
-             .select("row", "site", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"),
-                     F.col("l.line_contexts").alias("context")))
-    frequent = (lines.select("site", "line", "context").distinct()
+    lines = (rows.select("row", F.struct("host").alias("site"), "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+             .select("row", "site", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
+    frequent = (lines.select("site", "line", "text_hash").distinct()
                 .groupBy("site", "line").agg(F.count("*").alias("line_docs")).where(F.col("line_docs") > min_line_docs)
                 .join(on_host, "site").where(100 * F.col("line_docs") > max_line_percent * F.col("host_docs"))
                 .select("site", "line"))

@@ -34,6 +34,13 @@ def test_boilerplate_is_struck_and_depleted_documents_are_rejected(documents):
     assert found[200].kept and found[200].n_struck_words == 0
 
 
+def test_boilerplate_of_several_lines_is_counted_in_documents(documents):
+    frame = "\n".join(unique(f"frame{chr(97 + k)}", 40) for k in range(6))
+    rows = [(i, f"{frame}\n{unique(f'own{chr(97 + i // 26)}{chr(97 + i % 26)}', 12)}", "h") for i in range(100)]
+    found = quality_rules.quality_verdicts(documents(rows)).collect()
+    assert all(not r.kept and r.n_struck_words == 240 for r in found)
+
+
 def test_copies_of_one_document_are_not_boilerplate(documents):
     rows = [(i, unique("copy", 80) + "\n" + unique("rest", 30), "h") for i in range(40)]
     assert all(r.kept for r in quality_rules.quality_verdicts(documents(rows)).collect())
