@@ -15,7 +15,7 @@ from tessera.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.drop_rejected(docs)
+    return quality_rules.drop_rejected(docs, spare_first=True)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

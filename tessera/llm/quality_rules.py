@@ -67,7 +67,8 @@ def measures(text: Column | str) -> Column:
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
-                     min_line_docs: int = 10, max_line_percent: float = 1.0, min_left_percent: int = 30) -> DataFrame:
+                     min_line_docs: int = 10, max_line_percent: float = 1.0, min_left_percent: int = 30,
+                     spare_first: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, the counts, ``base_failed``, ``kept``, ``n_struck_words`` and ``text_hash``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
@@ -75,6 +76,10 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
     host have it and they are more than ``max_line_percent`` of the host's.  ``kept`` is false for a
     document that failed or has less than ``min_left_percent`` of its words left.
 
+    Edited copies of one text share most of their lines, so a large group of them would be rejected
+    whole.  With ``spare_first`` a line stays in the first document of the host that has it, by
+    ``doc_id`` and among those that did not fail, if there are any.
+
     A null text counts as empty and fails.  Documents without a host form a host of their own.
     Repeated rows each return a row and count as one document.  Other columns are ignored.
     """
@@ -83,14 +88,18 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
                        .select("doc_id", "host", "text_hash", "m.*", F.monotonically_increasing_id().alias("row")), "measures")
     on_host = (rows.select(F.struct("host").alias("site"), "text_hash").distinct()
                .groupBy("site").agg(F.count("*").alias("host_docs")))
-    lines = (rows.select("row", F.struct("host").alias("site"), "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-             .select("row", "site", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
-    frequent = (lines.select("site", "line", "text_hash").distinct()
-                .groupBy("site", "line").agg(F.count("*").alias("line_docs")).where(F.col("line_docs") > min_line_docs)
-                .join(on_host, "site").where(100 * F.col("line_docs") > max_line_percent * F.col("host_docs"))
-                .select("site", "line"))
-    struck = lines.join(frequent, ["site", "line"]).groupBy("row").agg(F.sum("words").alias("n_struck_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    document = F.struct(failed.alias("failed"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    lines = (rows.select("row", F.struct("host").alias("site"), "text_hash", document.alias("document"),
+                         F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+             .select("row", "site", "text_hash", "document", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
+    frequent = (lines.groupBy("site", "line", "text_hash").agg(F.min("document").alias("first"))
+                .groupBy("site", "line").agg(F.count("*").alias("line_docs"), F.min("first").alias("first"))
+                .where(F.col("line_docs") > min_line_docs)
+                .join(on_host, "site").where(100 * F.col("line_docs") > max_line_percent * F.col("host_docs"))
+                .select("site", "line", "first"))
+    found = lines.join(frequent, ["site", "line"])
+    struck = (found.where(F.col("document") != F.col("first")) if spare_first else found).groupBy("row").agg(F.sum("words").alias("n_struck_words"))
     left = F.col("n_words") - F.col("n_struck_words")
     return (rows.join(struck, "row", "left").fillna(0, ["n_struck_words"])
             .select("doc_id", *MEASURES, failed.alias("base_failed"),

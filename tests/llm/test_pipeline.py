@@ -24,6 +24,17 @@ def test_stages_pass_on_what_they_keep(spark, documents):
     assert {r.doc_id for r in packed} == {r.doc_id for r in mixed.collect()}
 
 
+def test_one_of_many_edited_copies_stays_whole(spark, documents):
+    lines = [unique(f"line{chr(97 + k)}", 30) for k in range(10)]
+    rows = []
+    for i in range(400):
+        edited = " ".join([*lines[i % 10].split()[:15], *unique(f"e{i}x", 15).split()])
+        rows.append((i + 5, "\n".join([*lines[:i % 10], edited, *lines[i % 10 + 1:]]), "s"))
+    rows.append((1, "\n".join(lines[:1]), "s"))  # too short to be kept
+    kept = {r.doc_id: r.text for r in corpus_pipeline.apply_quality_rules(spark, documents(rows), "").collect()}
+    assert kept == {5: rows[0][1]}
+
+
 def test_empty_and_odd_tables(spark, documents, odd_rows):
     for docs in (documents([]), documents(odd_rows)):
         for _, stage in corpus_pipeline.STAGES:
