@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Documents that fail the quality rules go, repeated lines are cut, one document of each
-near-duplicate group stays, the sources are mixed to their target weights, and the result is
-packed.  Each stage works on all that the stage before it kept.
+Documents that fail the quality rules go and the others lose their boilerplate, repeated lines are
+cut, one document of each near-duplicate group stays, the sources are mixed to their target weights,
+and the result is packed.  Each stage works on all that the stage before it kept.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tessera.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.drop_rejected(docs, spare_first=True)
+    return quality_rules.clean_documents(docs, spare_first=True)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

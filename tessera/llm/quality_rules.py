@@ -26,6 +26,11 @@ MEASURE_TYPE = (", ".join(f"{m} long" for m in MEASURES)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
+def line_key(words: list[bytes]) -> int:
+    """The hash of a line's words without regard to case, blanks and digits other than 0."""
+    return xxh64_intdigest(b" ".join(words).lower().translate(DIGITS_TO_ZERO))
+
+
 def measure(text: str | None) -> tuple:
     """The counts of one text, and the hashes and numbers of words of its distinct normalised lines.
 
@@ -38,7 +43,7 @@ def measure(text: str | None) -> tuple:
         if own:
             repeated += line in seen
             seen.add(line)
-            key = xxh64_intdigest(b" ".join(own).lower().translate(DIGITS_TO_ZERO))
+            key = line_key(own)
             lines[key] = lines.get(key, 0) + len(own)
             words += own
     n = len(words)
@@ -66,9 +71,25 @@ def measures(text: Column | str) -> Column:
     return of(text)
 
 
+def without_lines(text: Column, keys: Column) -> Column:
+    """``text`` without the lines that have one of the keys."""
+
+    @F.pandas_udf("string")
+    def of(texts: pd.Series, struck: pd.Series) -> pd.Series:
+        left = []
+        for t, gone in zip(texts, struck, strict=True):
+            if t is not None:
+                gone = set(np.asarray(gone, np.int64).view(np.uint64).tolist())
+                t = "\n".join(line for line in t.split("\n") if line_key(line.encode().split()) not in gone)
+            left.append(t)
+        return pd.Series(left, dtype=object)
+
+    return of(text, keys)
+
+
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                      min_line_docs: int = 10, max_line_percent: float = 1.0, min_left_percent: int = 30,
-                     spare_first: bool = False) -> DataFrame:
+                     spare_first: bool = False, with_lines: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, the counts, ``base_failed``, ``kept``, ``n_struck_words`` and ``text_hash``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
@@ -78,7 +99,8 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
 
     Edited copies of one text share most of their lines, so a large group of them would be rejected
     whole.  With ``spare_first`` a line stays in the first document of the host that has it, by
-    ``doc_id`` and among those that did not fail, if there are any.
+    ``doc_id`` and among those that did not fail, if there are any.  ``with_lines`` adds ``host`` and
+    ``struck_lines``: the keys of the document's struck lines, or null if it has none.
 
     A null text counts as empty and fails.  Documents without a host form a host of their own.
     Repeated rows each return a row and count as one document.  Other columns are ignored.
@@ -99,15 +121,26 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 50,
                 .join(on_host, "site").where(100 * F.col("line_docs") > max_line_percent * F.col("host_docs"))
                 .select("site", "line", "first"))
     found = lines.join(frequent, ["site", "line"])
-    struck = (found.where(F.col("document") != F.col("first")) if spare_first else found).groupBy("row").agg(F.sum("words").alias("n_struck_words"))
+    struck = found.where(F.col("document") != F.col("first")) if spare_first else found
+    struck = struck.groupBy("row").agg(F.sum("words").alias("n_struck_words"), F.sort_array(F.collect_set("line")).alias("struck_lines"))
     left = F.col("n_words") - F.col("n_struck_words")
     return (rows.join(struck, "row", "left").fillna(0, ["n_struck_words"])
             .select("doc_id", *MEASURES, failed.alias("base_failed"),
-                    (~failed & (100 * left >= min_left_percent * F.col("n_words"))).alias("kept"), "n_struck_words", "text_hash"))
+                    (~failed & (100 * left >= min_left_percent * F.col("n_words"))).alias("kept"), "n_struck_words", "text_hash",
+                    *(["host", "struck_lines"] if with_lines else [])))
 
 
-def drop_rejected(docs: DataFrame, **limits) -> DataFrame:
-    """The documents that the rules keep, with all their columns and whole texts."""
-    rejected = materialize(quality_verdicts(docs, **limits).where(~F.col("kept")).select("doc_id", "text_hash").distinct(), "rejected")
-    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_hash"])
-    return docs.join(rejected, same, "left_anti")
+def clean_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
+    """The documents that the rules keep, without their struck lines.
+
+    All columns are kept; only ``text`` changes.
+    """
+    lines = F.when(F.col("kept"), F.col("struck_lines")).alias("lines")
+    found = F.struct(F.struct("doc_id", "host", "text_hash").alias("of"), "kept", lines).alias("_found")
+    changed = materialize(quality_verdicts(docs, host, with_lines=True, **limits)
+                          .where(~F.col("kept") | F.col("struck_lines").isNotNull()).select(found).distinct(), "struck-documents")
+    of = F.struct(docs["doc_id"].alias("doc_id"), docs[host].alias("host"), F.xxhash64(docs["text"]).alias("text_hash"))
+    struck = F.col("_found.lines")
+    left = without_lines(F.when(struck.isNotNull(), F.col("text")), struck)
+    return (docs.join(changed, of == F.col("_found.of"), "left").where(F.col("_found").isNull() | F.col("_found.kept"))
+            .withColumn("text", F.when(struck.isNull(), F.col("text")).otherwise(left)).select(*docs.columns))

@@ -35,6 +35,14 @@ def test_one_of_many_edited_copies_stays_whole(spark, documents):
     assert kept == {5: rows[0][1]}
 
 
+def test_kept_documents_lose_their_boilerplate(spark, documents):
+    own = [unique(f"own{chr(97 + i)}", 60) for i in range(12)]
+    rows = [(i, f"Share  this {i % 9}\n{own[i]}\n\nback to top", "s") for i in range(12)] + [(50, f"{own[0]} more\nback to top", None)]
+    found = corpus_pipeline.apply_quality_rules(spark, documents([*rows, rows[3]]), "").collect()
+    assert len(found) == 14
+    assert {r.doc_id: r.text for r in found} == {0: rows[0][1], 50: rows[12][1], **{i: f"{own[i]}\n" for i in range(1, 12)}}
+
+
 def test_empty_and_odd_tables(spark, documents, odd_rows):
     for docs in (documents([]), documents(odd_rows)):
         for _, stage in corpus_pipeline.STAGES:
