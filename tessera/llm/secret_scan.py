@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 BLANKS = r"[ \t\x0B\f\r]+"
-CANDIDATE = r"([A-Za-z0-9_+/=-]{16,})"
+# A whole run of key characters with a digit; looking for the digit only where a run starts takes linear time.
+CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}"
 NAMING = r"(?i)(secret|token|passw|pwd|api|auth|credential|private|access|key)"
 REFERRING = r"(?i)(commit|sha|md5|hash|digest|checksum|order|invoice|isbn|serial|number|id)$"
 TESTING = r"(?i)(test|example|sample|fixture|mock|docs?)(/|\b|_)"
@@ -28,17 +29,30 @@ FEATURES = ["length", "letters", "digits", "capitals", "changes", "hex_only", "c
 
 
 def findings(docs: DataFrame, path: Column) -> DataFrame:
-    """``(doc_id, line_no, word_no, path, value, before, word, after)`` of each candidate; the first value of a word counts."""
+    """``(doc_id, line_no, word_no, value_no, path, value, before, word, after)`` of each candidate.
+
+    A word without blanks can hold many values, as in minified files.  ``word`` is a value with the
+    text up to its neighbours in the word; ``before`` and ``after`` are the words around, and empty
+    on a side where the value has a neighbour.
+    """
     lines = docs.select("doc_id", path.alias("path"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike("[0-9]"))
     words = lines.select("doc_id", "path", "line_no", F.split("line", BLANKS).alias("words"))
     near = F.transform("words", lambda w, i: F.struct(i.alias("word_no"), w.alias("word")))
     hits = F.filter(near, lambda x: x["word"].rlike(r"[0-9]") & x["word"].rlike(CANDIDATE))
-    hit = words.select("doc_id", "path", "line_no", "words", F.explode(hits).alias("hit"))
-    at = F.col("hit.word_no")
-    before = F.concat_ws(" ", F.get("words", at - 2), F.get("words", at - 1))
-    return (hit.select("doc_id", "line_no", at.alias("word_no"), "path", F.regexp_extract("hit.word", CANDIDATE, 1).alias("value"),
-                       before.alias("before"), F.col("hit.word").alias("word"), F.coalesce(F.get("words", at + 1), F.lit("")).alias("after"))
-            .where(F.col("value").rlike("[0-9]")))
+
+    def around(x: Column) -> Column:
+        at = x["word_no"]
+        before = F.concat_ws(" ", F.get("words", at - 2), F.get("words", at - 1))
+        return F.struct(at.alias("word_no"), x["word"].alias("word"), before.alias("before"), F.coalesce(F.get("words", at + 1), F.lit("")).alias("after"))
+
+    hit = words.select("doc_id", "path", "line_no", F.explode(F.transform(hits, around)).alias("hit"))
+    values = F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(0))
+    split = hit.select("doc_id", "path", "line_no", "hit.*", values.alias("values"), F.split("hit.word", CANDIDATE, -1).alias("gaps"))
+    each = F.arrays_zip(F.col("values").alias("value"), F.col("gaps").alias("left"), F.expr("slice(gaps, 2, size(values))").alias("right"),
+                        F.array("before").alias("before"), F.reverse(F.concat(F.array("after"), F.array_repeat(F.lit(""), F.size("values") - 1))).alias("after"))
+    return (split.select("doc_id", "line_no", "word_no", "path", F.posexplode(each).alias("value_no", "v")).where("v.value is not null")
+            .select("doc_id", "line_no", "word_no", "value_no", "path", "v.value", F.coalesce("v.before", F.lit("")).alias("before"),
+                    F.concat("v.left", "v.value", "v.right").alias("word"), "v.after"))
 
 
 def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -51,7 +65,8 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.length(F.regexp_replace("value", pattern, "")) / length
 
-    label = F.concat_ws(" ", "before", F.regexp_extract("word", r"^(.*?)" + CANDIDATE, 1))
+    name = F.regexp_extract("value", "^(.*=)[^=]", 1)  # as in token=...
+    label = F.concat_ws(" ", "before", F.concat(F.expr("substring_index(word, value, 1)"), name))
     path = F.coalesce(F.col("path"), F.lit(""))
     flags = {"hex_only": F.col("value").rlike("^[0-9a-f]+$"), "test_path": path.rlike(TESTING), "assigned": label.rlike("[=:]"),
              "quoted": F.col("word").rlike("[\"'`]"), "named": label.rlike(NAMING), "referred": F.regexp_replace(label, r"[^A-Za-z]+$", "").rlike(REFERRING)}
@@ -74,14 +89,14 @@ def fit_forest(labelled: DataFrame, dictionary: DataFrame, trees: int = 30, dept
 
 
 def scan_secrets(docs: DataFrame, path: Column, labelled: DataFrame, dictionary: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``(doc_id, line_no, word_no, n_chars, probability, secret)`` for each finding; its value is not repeated.
+    """``(doc_id, line_no, word_no, value_no, n_chars, probability, secret)`` for each finding; its value is not repeated.
 
-    Lines and words are counted from 0.  Null and empty texts have no findings, a null path counts as
+    Lines, words and the values of a word are counted from 0.  Null and empty texts have no findings, a null path counts as
     empty, and repeated rows return theirs again.
     """
     model = fit_forest(labelled, dictionary)
     scored = model.transform(with_features(findings(docs, path), dictionary)
-                             .select("doc_id", "line_no", "word_no", F.length("value").alias("n_chars"), "features.*"))
+                             .select("doc_id", "line_no", "word_no", "value_no", F.length("value").alias("n_chars"), "features.*"))
     probability = F.get(vector_to_array("probability"), F.lit(1))
-    return (scored.select("doc_id", "line_no", "word_no", "n_chars", probability.alias("p"))
-            .select("doc_id", "line_no", "word_no", "n_chars", F.col("p").alias("probability"), (F.col("p") >= threshold).alias("secret")))
+    return (scored.select("doc_id", "line_no", "word_no", "value_no", "n_chars", probability.alias("p"))
+            .select("doc_id", "line_no", "word_no", "value_no", "n_chars", F.col("p").alias("probability"), (F.col("p") >= threshold).alias("secret")))

@@ -28,6 +28,20 @@ def test_held_out_findings_are_told_apart(spark, documents):
     assert sum(r.secret == bool(lines[r.doc_id][1]) for r in held_out) >= 0.98 * len(held_out)
 
 
+def test_every_value_of_a_word_is_found_with_its_label(spark, documents):
+    # made-up credentials
+    rows = [(1, "see https://api.example.com/projects/list/all?access_token=9f8e7d6c5b4a39281706 now"),
+            (2, '{"request_id":"00112233445566778899","aws_secret_access_key":"AbCdEf0123456789AbCdEf","n":1} end')]
+    found = secret_scan.findings(documents(rows), F.col("source"))
+    assert {(r.doc_id, r.word_no, r.value_no, r.value, r.before, r.after) for r in found.collect()} == {
+        (1, 1, 0, "access_token=9f8e7d6c5b4a39281706", "see", "now"),
+        (2, 0, 0, "00112233445566778899", "", ""), (2, 0, 1, "AbCdEf0123456789AbCdEf", "", "end")}
+    words = spark.createDataFrame([("token",)], "word string")
+    flags = {(r.doc_id, r.value_no): (r.features.assigned, r.features.named, r.features.referred)
+             for r in secret_scan.with_features(found, words).collect()}
+    assert flags == {(1, 0): (1, 1, 0), (2, 0): (1, 0, 1), (2, 1): (1, 1, 0)}
+
+
 def test_odd_rows_have_defined_results(documents, odd_rows):
     rows = [*odd_rows, (70, "0123456789abcdef0"), (71, "a\n\nkey=0123456789abcdef0 x"), (72, "averylongwordwithoutanydigit 12")]
     docs = documents(rows).withColumn("value", F.lit("clash")).withColumn("word", F.lit(1))
