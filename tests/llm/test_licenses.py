@@ -23,6 +23,26 @@ def test_order_and_completeness_count():
     assert names("all rights reserved to them") == names("") == licenses.licences(None) == []
 
 
+def test_named_organisations_and_common_notices():
+    s = licenses.SENTENCES
+    terms = ". ".join([s["bsd-grant"], s["bsd-source"], s["bsd-binary"]])
+    for names_of in ("the University nor the names of its contributors", "Some Company Inc. nor the names of its contributors"):
+        assert names(f"{terms}. 3. Neither the name of {names_of} {licenses.ENDORSE}.")[0][0] == "BSD-3-Clause"
+    grant = "# Tool is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n" \
+            "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n# " + s["gpl-warranty"] + "."
+    assert [n for n, _ in names(grant.format("General Public License"))] == ["GPL-3.0"]
+    assert [n for n, _ in names(grant.format("Affero General Public License"))] == ["AGPL-3.0"]
+    for licence in licenses.NAMES:
+        assert [n for n, _ in names(f"// SPDX-License-Identifier: {licence}\n")] == [licence]
+        assert [n for n, _ in names(f"This work is licensed under the {licenses.NAMES[licence][0]}.")] == [licence]
+    assert names("This work is not licensed under the MIT License.") == []
+
+
+def test_another_table():
+    table = licenses.LicenceTable({"own": "Free for all members of the club"}, {"Club": [["own"]]}, {"own": ["Free for * of the club"]})
+    assert licenses.licences("Free for guests of the club. All rights reserved.", table) == [("Club", 0, 27)]
+
+
 def test_rules_name_known_sentences():
     assert {i for rules in licenses.RULES.values() for rule in rules for i in rule} == set(licenses.SENTENCES)
 
