@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import licenses, line_dedup, mixing, packing, quality_rules, simhash, site_quality, vectors
+from tessera.llm import (decontamination, licenses, line_dedup, mixing, packing, quality_rules, resampling, simhash,
+                         site_quality, token_alignment, vectors)
 from tessera.session import materialize
 from tessera.tables import read_table
 
@@ -54,3 +55,22 @@ def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that the documents state, with their places."""
     return licenses.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def draw_towards_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and a weighted draw of a tenth of the documents."""
+    return resampling.importance(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of the benchmark, and of which items."""
+    found = decontamination.find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, the groups as a digest."""
+    found = token_alignment.align(read_table(spark, base_dir, "documents"), packing.default_ranks(), token_alignment.default_pieces(),
+                                  token_alignment.digest)
+    return found.withColumnRenamed("groups", "groups_sha256")
