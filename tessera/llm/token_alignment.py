@@ -5,7 +5,7 @@ into groups; two tokens are linked where their bytes overlap.  Most groups are o
 kind with the same bytes.  These follow from the token of the first kind alone, so they are counted
 in one vector over its vocabulary, and only pairs from irregular groups are shuffled.
 
-Texts are encoded once, in chunks of some megabytes.  A chunk is one row: its links as numbers into
+Texts are encoded once, in chunks of about a megabyte.  A chunk is one row: its links as numbers into
 the chunk's own list of distinct pairs.  Only these lists meet the corpus-wide counts, so a pair is
 looked up once per chunk and not once per document.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.llm.packing import tokenizer
 from tessera.session import materialize
 
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 CHUNK = ("docs array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
          "same binary, same_ends array<long>, other binary, other_ends array<long>, pairs array<long>, counts array<long>")
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
@@ -46,29 +46,43 @@ class Vocabularies:
         place = {token: i for i, token in enumerate(self.b_bytes)}
         self.same = np.array([place.get(token, -1) for token in self.a_bytes])
         self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        self.a_parts, self.b_parts = np.array(self.a_bytes, object), np.array(self.b_bytes, object)
         ids = range(max(len(self.a_bytes), len(self.b_bytes)))
         self.names = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of both kinds for a space and the text; none where one of them changes the text."""
+        none = np.array([], np.uint32)
         if not text:
-            return [], []
+            return none, none
         raw = f" {text}"
-        a, b = self.first.encode_ordinary(raw), self.second.encode(text, num_threads=1)
+        a = self.first.encode_to_numpy(raw, disallowed_special=())
+        b = np.array(self.second.encode(text, num_threads=1), np.uint32)
         whole = raw.encode()
-        same = all(b"".join(map(known.__getitem__, ids)) == whole for known, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        return (a, b) if same else ([], [])
+        same = all(b"".join(parts[ids]) == whole for parts, ids in ((self.a_parts, a), (self.b_parts, b)))
+        return (a, b) if same else (none, none)
 
 
-def link(docs: list[object], tokens: list[tuple[list[int], list[int]]], v: Vocabularies, describe: Callable[[str], str],
+def packed(values: np.ndarray, limit: int) -> bytes:
+    """Whole numbers below ``limit`` in as few bytes as it allows."""
+    return values.astype(np.min_scalar_type(limit)).tobytes()
+
+
+def unpacked(raw: bytes, limit: int) -> np.ndarray:
+    return np.frombuffer(raw, np.min_scalar_type(limit))
+
+
+def link(docs: list[object], tokens: list[tuple[np.ndarray, np.ndarray]], v: Vocabularies, describe: Callable[[str], str],
          same_counts: np.ndarray) -> tuple:
     """One chunk.  Its texts are handled as one: the end of each is an end of tokens of both kinds."""
-    a, b = (np.array([i for pair in tokens for i in pair[kind]], np.int64) for kind in (0, 1))
+    a, b = (np.concatenate([pair[kind] for pair in tokens]).astype(np.int64) for kind in (0, 1))
     n_a, n_b = (np.array([len(pair[kind]) for pair in tokens]) for kind in (0, 1))
     a_ends, b_ends = np.cumsum(v.a_sizes[a]), np.cumsum(v.b_sizes[b])
     doc_ends = np.concatenate([[0], a_ends])[np.cumsum(n_a)]
 
-    cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # merges two sorted runs
+    again = np.diff(both, prepend=-1) == 0
+    ends, cuts = both[~again], both[again]
     a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
     in_a, in_b = np.cumsum(np.bincount(a_group, minlength=len(cuts))), np.cumsum(np.bincount(b_group, minlength=len(cuts)))
     named = np.empty(len(a) + len(b), object)
@@ -80,7 +94,7 @@ def link(docs: list[object], tokens: list[tuple[list[int], list[int]]], v: Vocab
     text_ends = np.cumsum(n_a + n_b)
     groups = [describe("".join(named[end - n:end])[:-1]) if n else "" for n, end in zip(n_a + n_b, text_ends, strict=True)]
 
-    ends = np.union1d(a_ends, b_ends)  # each byte range between two ends lies in one token of each kind
+    # each byte range between two ends lies in one token of each kind
     la, lb = a[np.searchsorted(a_ends, ends)], b[np.searchsorted(b_ends, ends)]
     group = np.searchsorted(cuts, ends)
     regular = (np.bincount(group, minlength=len(cuts)) == 1)[group] & (v.same[la] == lb)
@@ -89,11 +103,11 @@ def link(docs: list[object], tokens: list[tuple[list[int], list[int]]], v: Vocab
     so_far = np.concatenate([[0], np.cumsum(regular)])
     n_ends = np.searchsorted(ends, doc_ends, side="right")
     return (docs, n_a, n_b, np.diff(np.searchsorted(cuts, doc_ends, side="right"), prepend=0), np.diff(n_ends, prepend=0), groups,
-            la[regular].astype("<u4").tobytes(), so_far[n_ends], other.astype("<u4").tobytes(), n_ends - so_far[n_ends], pairs, counts)
+            packed(la[regular], len(v.a_bytes)), so_far[n_ends], packed(other, len(pairs)), n_ends - so_far[n_ends], pairs, counts)
 
 
 def chunks(rows: Iterable[tuple[object, str | None]], v: Vocabularies) -> Iterator[tuple[list, list]]:
-    """Documents and their tokens, some megabytes of text at a time."""
+    """Documents and their tokens, about a megabyte of text at a time."""
     docs, tokens, size = [], [], 0
     for doc_id, text in rows:
         docs.append(None if pd.isna(doc_id) else int(doc_id))
@@ -132,8 +146,8 @@ def rated(known: Broadcast) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for b in batches for r in b.itertuples()):
-            same, other = np.frombuffer(row.same, "<u4"), np.frombuffer(row.other, "<u4")
-            total, best = ((np.array([], np.int64),) * 2 if row.total is None else (np.asarray(row.total), np.asarray(row.best)))
+            total, best = (np.array([], np.int64) if found is None else np.asarray(found) for found in (row.total, row.best))
+            same, other = unpacked(row.same, known.value.shape[1]), unpacked(row.other, len(total))
             yield pd.DataFrame({
                 "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.docs], "Int64"), **{n: getattr(row, n) for n in COUNTED},
                 "n_best": sums(known.value[1][same], row.same_ends) + sums(best[other], row.other_ends),
