@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import sum_sql
+from tessera.functions.columns import quote, sum_sql
 from tessera.sources.survey import activity_columns
 
 # Activity groups by column-name prefix, in priority order: a column joins the first
@@ -90,3 +91,59 @@ def grouped_means_sql(summary: DataFrame) -> DataFrame:
 def grouped_means_typed(summary: DataFrame) -> DataFrame:
     """The same result with the summary record type on the way in and out."""
     return grouped_means(summary.to(SUMMARY_SCHEMA)).to(SUMMARY_SCHEMA)
+
+
+def long_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys with one row per column: its place ``at`` in ``columns`` and its ``value``.
+
+    Hundreds of columns are aggregated by place, with one partial row per place and group in each
+    task, rather than by hundreds of expressions.
+    """
+    return df.select(*map(quote, keys), F.expr(f"posexplode(array({', '.join(map(quote, columns))})) AS (at, value)"))
+
+
+def named_places(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """``(at, name)`` of a table's columns."""
+    return F.broadcast(spark.createDataFrame(list(enumerate(names)), "at int, name string"))
+
+
+def activity_profile(df: DataFrame, max_telfs: int = 4) -> DataFrame:
+    """Per working, sex and age group and activity that someone in it did: how many did it, its mean minutes and their rank.
+
+    Respondents count if they are in the labour force (telfs <= max_telfs).  The mean is over the whole
+    group; ties rank by the activity's name.
+    """
+    names = activity_columns(df.columns)
+    labels = working_label(F.col("telfs")).alias("working"), sex_label(F.col("tesex")).alias("sex"), age_label(F.col("teage")).alias("age")
+    df = df.where(F.col("telfs") <= max_telfs).select(*labels, *map(quote, names))
+    sizes = df.groupBy(*KEYS).agg(F.count("*").alias("n_respondents"))
+    done = (long_values(df, KEYS, names).where("value > 0").groupBy(*KEYS, "at")
+            .agg(F.count("*").alias("n_doing"), F.sum("value").alias("minutes")))
+    ranks = Window.partitionBy(*KEYS).orderBy(F.desc("mean_minutes"), "activity")
+    return (done.join(named_places(df.sparkSession, names), "at").join(F.broadcast(sizes), KEYS)
+            .select(*KEYS, F.col("name").alias("activity"), "n_respondents", "n_doing", (F.col("minutes") / F.col("n_respondents")).alias("mean_minutes"))
+            .withColumn("rank", F.row_number().over(ranks)))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: position, name, type, rows, missing and distinct values, and a number column's total.
+
+    The columns are texts and doubles.  Equal values are counted before they are shuffled, so a column
+    that is mostly zero costs few rows.
+    """
+    text = {n: i for i, (n, kind) in enumerate(df.dtypes) if kind == "string"}
+    numbers = [n for n in df.columns if n not in text]
+    counts = long_values(df, [], numbers).groupBy("at", "value").count()
+    found = [counts.join(named_places(df.sparkSession, numbers), "at").groupBy("name")
+             .agg(F.sum("count").alias("n_rows"), F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("n_missing"),
+                  F.count("value").alias("n_distinct"), F.sum(F.col("value") * F.col("count")).alias("total"))] if numbers else []
+    for name in text:
+        c = F.col(quote(name))
+        found.append(df.groupBy(c.alias("value")).count()
+                     .agg(F.lit(name).alias("name"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+                          F.coalesce(F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)), F.lit(0)).alias("n_missing"),
+                          F.count("value").alias("n_distinct"), F.lit(None).cast("double").alias("total")))
+    every = reduce(DataFrame.unionByName, found)
+    shape = df.sparkSession.createDataFrame([(i, n, kind) for i, (n, kind) in enumerate(df.dtypes)], "position int, column string, type string")
+    return (F.broadcast(shape).join(every, F.col("column") == F.col("name"), "left").drop("name")
+            .fillna(0, ["n_rows", "n_missing", "n_distinct"]))

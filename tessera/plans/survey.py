@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import survey as SV
 from tessera.session import output_dir
+from tessera.sources.headed_csv import read_headed_csv
 from tessera.sources.survey import checked_rows, read_survey as _read, validate_survey
 from tessera.tables import table_path
 
@@ -60,6 +61,21 @@ def time_usage_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/grouped")
 
 
+def activity_profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each working, sex and age group spends its day on: every activity, ranked by mean minutes."""
+    out = out_dir or output_dir(spark, "activity_profile")
+    write_checked(spark, base_dir, out)
+    SV.activity_profile(spark.read.parquet(f"{out}/usable")).write.mode("overwrite").parquet(f"{out}/profile")
+    return spark.read.parquet(f"{out}/profile")
+
+
+def import_survey(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Import the survey's CSV files below ``csv_path`` into the typed table ``survey`` and profile its columns."""
+    out = out_dir or output_dir(spark, "survey_import")
+    read_headed_csv(spark, csv_path).write.mode("overwrite").parquet(f"{out}/survey")
+    return SV.column_profile(spark.read.parquet(f"{out}/survey"))
+
+
 _PRIMARY = r"^t(01|03|11|1801|1803)[0-9]*$"
 _WORK = r"^t(05|1805)[0-9]*$"
 _OTHER = r"^t(02|04|06|07|08|09|10|12|13|14|15|16)[0-9]*$|^t18(0[0246789]|[1-9][0-9])[0-9]*$"
@@ -109,3 +125,11 @@ def grouped_means_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 GROUPED_MEANS_SQL_SQL = GROUPED_MEANS_SQL
 GROUPED_MEANS_TYPED_SQL = GROUPED_MEANS_SQL
+ACTIVITY_PROFILE_JOB_SQL = f"""
+WITH {USABLE_SURVEY_CTE},
+wide AS (SELECT working, sex, age, COLUMNS('^t[0-9]+$') FROM usable JOIN labelled USING (tucaseid) WHERE labelled.telfs <= 4),
+done AS (SELECT working, sex, age, activity, count(*) AS n_respondents, count(*) FILTER (WHERE minutes > 0) AS n_doing,
+                sum(minutes) / count(*) AS mean_minutes
+         FROM (UNPIVOT wide ON COLUMNS('^t[0-9]+$') INTO NAME activity VALUE minutes) GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY working, sex, age ORDER BY mean_minutes DESC, activity) AS INTEGER) AS rank
+FROM done WHERE n_doing > 0"""

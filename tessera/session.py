@@ -69,4 +69,4 @@ def materialize(df, tag: str):
     """
     path = output_dir(df.sparkSession, tag)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
