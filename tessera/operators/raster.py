@@ -9,11 +9,6 @@ many tasks, so image size never bounds a task.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +16,6 @@ from tessera.functions.pixels import clamp_channel, pack_argb, pack_rgba, unpack
 
 CHANNELS = ("r", "g", "b", "a")
 
-# Functions shipped to Python workers are pickled with their code, so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def unpack_channels(pixels: DataFrame, packed: str = "rgba") -> DataFrame:
     ch = unpack_rgba(F.col(packed))
@@ -141,65 +132,28 @@ def require_seeds(pixels: DataFrame, seeds: DataFrame) -> None:
         raise ValueError(f"image {first[0]['image_id']} has no seed candidate")
 
 
-def _lloyd_per_image(eta: float, max_rounds: int):
-    def fit(key, colours: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        seeds = seeds.sort_values("seed_no")
-        c = seeds[["r", "g", "b"]].to_numpy(dtype=np.float64) / 256.0
-        pts = colours[["r", "g", "b"]].to_numpy(dtype=np.float64) / 256.0
-        w = colours["w"].to_numpy(dtype=np.float64)
-        rounds = 0
-        for rounds in range(1, max_rounds + 1):
-            diff = pts[:, None, :] - c[None, :, :]
-            dist = (diff[:, :, 0] * diff[:, :, 0] + diff[:, :, 1] * diff[:, :, 1]) + diff[:, :, 2] * diff[:, :, 2]
-            nearest = dist.argmin(axis=1)
-            new = c.copy()
-            for e in range(len(c)):
-                sel = nearest == e
-                if sel.any():
-                    ws = w[sel]
-                    new[e] = (pts[sel] * ws[:, None]).sum(axis=0) / ws.sum()
-            shift = ((new - c) ** 2).sum(axis=1)
-            c = new
-            if (shift <= eta).all():
-                break
-        image_id = int(key[0])
-        return pd.DataFrame({"image_id": image_id, "entry": np.arange(len(c), dtype=np.int32),
-                             "pr": c[:, 0], "pg": c[:, 1], "pb": c[:, 2], "rounds": np.int32(rounds)})
-    return fit
-
-
-def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = 0.01, max_rounds: int = 100,
-                 packed: str = "rgba") -> DataFrame:
-    """Per image, a k-colour palette fitted by Lloyd's algorithm from the given seeds.
-
-    Pixels are first collapsed to distinct colours with counts in Spark; each image's
-    weighted colours and seeds then meet in one cogrouped task that runs the rounds.
-    Returns image_id, entry, pr, pg, pb (fractions of 256) and rounds.
-    """
-    ch = unpack_rgba(F.col(packed))
-    colours = pixels.select("image_id", ch["r"].alias("r"), ch["g"].alias("g"), ch["b"].alias("b")) \
-        .groupBy("image_id", "r", "g", "b").agg(F.count("*").alias("w"))
-    schema = "image_id long, entry int, pr double, pg double, pb double, rounds int"
-    # both sides derive from the same pixels; a renamed key keeps the cogroup unambiguous
-    s = seeds.select(F.col("image_id").alias("seed_image"), "seed_no", "r", "g", "b")
-    return colours.groupBy("image_id").cogroup(s.groupBy("seed_image")) \
-        .applyInPandas(_lloyd_per_image(eta, max_rounds), schema)
+def lattice_seeds(pixels: DataFrame) -> DataFrame:
+    """The same 32 seeds for every image: four levels of red and green and two of blue."""
+    at = F.col("seed_no")
+    levels = {"r": 64 * F.floor(at / 8), "g": 64 * (F.floor(at / 2) % 4), "b": 128 * (at % 2)}
+    return (pixels.select("image_id").distinct().select("image_id", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("seed_no"))
+            .select("image_id", "seed_no", *[c.cast("int").alias(n) for n, c in levels.items()]))
 
 
-def recolour(pixels: DataFrame, palettes: DataFrame, k: int, packed: str = "rgba") -> DataFrame:
-    """Map each pixel to its nearest palette entry (ties: lowest entry) and pack it as opaque ARGB."""
-    pal = palettes.groupBy("image_id").agg(F.sort_array(F.collect_list(F.struct("entry", "pr", "pg", "pb"))).alias("_pal"))
-    ch = unpack_rgba(F.col(packed))
-    pts = pixels.select("image_id", "x", "y", (ch["r"] / 256.0).alias("_r"), (ch["g"] / 256.0).alias("_g"),
-                        (ch["b"] / 256.0).alias("_b"))
-    j = pts.join(pal, "image_id")
+def _nearest(palette: Column, r: Column, g: Column, b: Column, k: int) -> Column:
+    """``(d, entry)``: the squared distance to the nearest palette entry, ties to the lowest."""
     terms = []
     for i in range(k):
-        e = F.col("_pal")[i]
-        dr, dg, db = F.col("_r") - e["pr"], F.col("_g") - e["pg"], F.col("_b") - e["pb"]
-        terms.append(F.struct(((dr * dr + dg * dg) + db * db).alias("d"), e["entry"].alias("entry")))
-    near = F.least(*terms) if k > 1 else terms[0]
-    with_entry = j.select("image_id", "x", "y", "_pal", near["entry"].alias("entry"))
-    chosen = F.col("_pal")[F.col("entry")]
-    argb = pack_argb(F.lit(255), clamp_channel(chosen["pr"]), clamp_channel(chosen["pg"]), clamp_channel(chosen["pb"]))
+        dr, dg, db = (c - palette[3 * i + at] for at, c in enumerate((r, g, b)))
+        terms.append(F.struct(((dr * dr + dg * dg) + db * db).alias("d"), F.lit(i).alias("entry")))
+    return F.least(*terms) if k > 1 else terms[0]
+
+
+def recolour(pixels: DataFrame, palettes: DataFrame, k: int, packed: str = "rgba") -> DataFrame:
+    """Map each pixel to its nearest entry of its image's ``palette`` (ties: lowest entry) and pack it as opaque ARGB."""
+    ch = unpack_rgba(F.col(packed))
+    j = pixels.join(palettes.select("image_id", "palette"), "image_id")
+    near = _nearest(F.col("palette"), *[ch[c] / 256.0 for c in "rgb"], k)
+    with_entry = j.select("image_id", "x", "y", "palette", near["entry"].alias("entry"))
+    argb = pack_argb(F.lit(255), *[clamp_channel(F.get("palette", 3 * F.col("entry") + at)) for at in range(3)])
     return with_entry.select("image_id", "x", "y", "entry", argb.alias("argb"))

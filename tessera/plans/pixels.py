@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import raster as R
+from tessera.operators.palettes import fit_palettes, palette_entries
 from tessera.session import output_dir
 from tessera.sources.images import write_png_files
 from tessera.tables import read_table
 
 RADIUS = 3
 PALETTE = 32
+TARGET_SNR = 40.0
 
 
 def _pixels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,8 +60,8 @@ def color_quantization_job(spark: SparkSession, base_dir: str, out_dir: str | No
     palettes, the recoloured pixels and one PNG per image; return the recoloured pixels."""
     out = out_dir or output_dir(spark, "color_quantization")
     px = _pixels(spark, base_dir)
-    seeds = R.seed_stride(px, PALETTE)
-    R.fit_palettes(px, seeds).write.mode("overwrite").parquet(f"{out}/palettes")
+    seeds = R.seed_stride(px, PALETTE).withColumn("seeding", F.lit("stride"))
+    fit_palettes(px, seeds).write.mode("overwrite").parquet(f"{out}/palettes")
     palettes = spark.read.parquet(f"{out}/palettes")
     R.recolour(px, palettes, PALETTE).write.mode("overwrite").parquet(f"{out}/recoloured")
     recoloured = spark.read.parquet(f"{out}/recoloured")
@@ -65,6 +70,18 @@ def color_quantization_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return recoloured
 
 
+def palette_choice_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a 32-colour palette to every image from three kinds of seeds, write the entries of all palettes,
+    and report after how many rounds each reached a signal-to-noise ratio of 40, if it did."""
+    out = out_dir or output_dir(spark, "palette_choice")
+    px = _pixels(spark, base_dir)
+    kinds = {"stride": R.seed_stride(px, PALETTE), "density": R.seed_by_density(px, PALETTE), "lattice": R.lattice_seeds(px)}
+    seeds = [s.select("image_id", F.lit(kind).alias("seeding"), "seed_no", "r", "g", "b") for kind, s in kinds.items()]
+    fitted = fit_palettes(px, reduce(DataFrame.unionByName, seeds), target_snr=TARGET_SNR)
+    palette_entries(fitted).write.mode("overwrite").parquet(f"{out}/palettes")
+    return fitted.select("image_id", "seeding", F.when(F.col("reached"), F.col("rounds")).alias("rounds"), "snr")
+
+
 CHANNELS_CTE = """
 ch AS (SELECT image_id, x, y, rgba,
               CAST((rgba >> 24) & 255 AS INTEGER) AS r, CAST((rgba >> 16) & 255 AS INTEGER) AS g,

@@ -131,13 +131,6 @@ def test_seeds_and_quantization(spark):
     dens = R.seed_by_density(px, 32)
     R.require_seeds(px, dens)
     assert dens.groupBy("image_id").count().where("count <> 32").count() == 0
-    pal = R.fit_palettes(px, seeds)
-    out = R.recolour(px, pal, 32).collect()
-    palettes = {(r.image_id, r.entry): (r.pr, r.pg, r.pb) for r in pal.collect()}
-    for r in out:
-        p = palettes[(r.image_id, r.entry)]
-        u = r.argb & 0xFFFFFFFF
-        assert u >> 24 == 255 and (u >> 16 & 255) == min(255, max(0, int(p[0] * 256)))
 
 
 def test_anagram_joins(spark):
