@@ -36,24 +36,6 @@ def encode_png(width: int, height: int, rgba: np.ndarray) -> bytes:
     return PNG_SIGNATURE + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", zlib.compress(raw.tobytes(), 6)) + _chunk(b"IEND", b"")
 
 
-def decode_png(data: bytes) -> np.ndarray:
-    """(height, width, 4) uint8 array from an RGBA PNG written by ``encode_png`` (filter type 0)."""
-    assert data[:8] == PNG_SIGNATURE
-    pos, idat, width, height = 8, b"", 0, 0
-    while pos < len(data):
-        n = struct.unpack(">I", data[pos:pos + 4])[0]
-        kind, body = data[pos + 4:pos + 8], data[pos + 8:pos + 8 + n]
-        if kind == b"IHDR":
-            width, height = struct.unpack(">II", body[:8])
-        elif kind == b"IDAT":
-            idat += body
-        pos += 12 + n
-    raw = np.frombuffer(zlib.decompress(idat), dtype=np.uint8).reshape(height, width * 4 + 1)
-    if (raw[:, 0] != 0).any():
-        raise ValueError("unsupported PNG filter")
-    return raw[:, 1:].reshape(height, width, 4)
-
-
 def _filesystem(folder: str):
     """A pyarrow file system and path for a local path, a ``file:`` URI or a remote URI."""
     from urllib.parse import urlparse
@@ -97,15 +79,24 @@ def write_png_files(pixels: DataFrame, folder: str, packed_col: str = "rgba", la
 
 def _pixel_rows(files):
     for batch in files:
-        for image_id, content in zip(batch["image_id"], batch["content"], strict=True):
-            img = decode_png(content)
+        for f in batch.itertuples():
+            stored = np.frombuffer(f.data, np.uint8).reshape(f.height, f.width, f.nChannels)
+            img = np.full((f.height, f.width, 4), 255, np.uint8)
+            img[:, :, :3] = stored[:, :, 2::-1] if f.nChannels > 1 else stored
+            if f.nChannels == 4:
+                img[:, :, 3] = stored[:, :, 3]
             y, x = np.indices(img.shape[:2], dtype=np.int32).reshape(2, -1)
-            rgba = np.ascontiguousarray(img).view(">i4").ravel().astype(np.int32)
-            yield pd.DataFrame({"image_id": image_id, "x": x, "y": y, "rgba": rgba})
+            yield pd.DataFrame({"image_id": f.image_id, "x": x, "y": y, "rgba": img.view(">i4").ravel().astype(np.int32)})
+
 
+def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(image_id, x, y, rgba)`` of every pixel of the image files in ``folder``; the last number in a file's name is its id.
 
-def read_png_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(image_id, x, y, rgba)`` of every pixel of the files ``<image_id>.png`` that ``write_png_files`` wrote into ``folder``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.png").load(folder)
-    image_id = F.regexp_extract("path", r"(-?[0-9]+)\.png$", 1).cast("long")
-    return files.select(image_id.alias("image_id"), "content").mapInPandas(_pixel_rows, "image_id long, x int, y int, rgba int")
+    Reads PNG files of any kind, JPEG, GIF and BMP files.  Images without transparency are opaque, and so are grey
+    ones.  Reading fails if a file is damaged or its name holds no number.
+    """
+    files = spark.read.format("image").load(folder).select("image.*")
+    number = F.regexp_extract(F.url_decode(F.element_at(F.split("origin", "/"), -1)), r"(^-[0-9]+|[0-9]+)[^0-9]*$", 1)
+    image_id = F.when(F.col("width") < 0, F.raise_error(F.concat(F.lit("not an image: "), "origin"))).otherwise(number.cast("long"))
+    return (files.select(image_id.alias("image_id"), "height", "width", "nChannels", "data")
+            .mapInPandas(_pixel_rows, "image_id long, x int, y int, rgba int"))
