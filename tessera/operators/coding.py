@@ -3,20 +3,26 @@
 The corpus pass (counting code points) is a distributed explode and partial aggregate.
 Fitting the code is an alphabet-sized merge on the driver: its input is one row per
 distinct code point, bounded by the size of Unicode, never by the corpus.  Encoding and
-decoding run on the executors with the fitted table shipped as a scalar map.
+decoding run on the executors in Arrow batches, with the fitted table as a lookup.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-import re
+import sys
+from collections.abc import Callable
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed copy
+
+STEP_BITS = 8
+
 
 def symbol_frequencies(lines: DataFrame, text: str = "text") -> DataFrame:
     """One row per code point occurring in ``text``: symbol and weight (occurrences)."""
@@ -67,38 +73,72 @@ def table_rows(table: DataFrame) -> list[tuple[str, str]]:
     return [(r["symbol"], r["code"]) for r in table.select("symbol", "code").collect()]
 
 
-def map_literal(mapping: dict[str, str]):
-    """A constant map column (one JSON text, folded into a literal by the optimizer)."""
-    return F.from_json(F.lit(json.dumps(mapping, ensure_ascii=False)), "map<string,string>")
+class Codes(dict):
+    """Code points and their codes, for ``str.translate``."""
+
+    def __missing__(self, point: int) -> str:
+        raise ValueError(f"symbol missing from the code table: {chr(point)!r}")
+
+
+def bit_reader(table: list[tuple[str, str]]) -> Callable[[str], str]:
+    """A function that restores a text from its bits.
+
+    It walks the code tree eight bits at a time and remembers what each step yields, so its time does not
+    depend on the size of the alphabet.
+    """
+    root: dict = {}
+    for symbol, code in table:
+        node = root
+        for bit in code[:-1]:
+            node = node.setdefault(bit, {})
+        node[code[-1]] = symbol
+    steps: dict[tuple[int, str], tuple[str, dict]] = {}
+
+    def walk(node: dict, bits: str) -> tuple[str, dict]:
+        text = ""
+        for bit in bits:
+            if bit not in node:
+                raise ValueError("bits that no code begins with")
+            node = node[bit]
+            if isinstance(node, str):
+                text, node = text + node, root
+        return text, node
+
+    def read(bits: str) -> str:
+        node, parts = root, []
+        for start in range(0, len(bits), STEP_BITS):
+            step = id(node), bits[start:start + STEP_BITS]
+            if step not in steps:
+                steps[step] = walk(node, step[1])
+            text, node = steps[step]
+            parts.append(text)
+        if node is not root:
+            raise ValueError("bits end inside a code")
+        return "".join(parts)
+
+    return read
 
 
 def encode(lines: DataFrame, table: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no"),
            text: str = "text") -> DataFrame:
-    """keys, bits (the codes of the text's code points, concatenated) and n_bits.  Unknown symbols fail."""
-    codes = map_literal(dict(table_rows(table)))
-    parts = F.transform(code_points(F.col(text)), lambda c: F.try_element_at(codes, c))
-    bits = F.array_join(parts, "")
-    unknown = F.exists(parts, lambda p: p.isNull())
-    checked = F.when(unknown, F.raise_error(F.lit("symbol missing from the code table"))).otherwise(bits)
-    return lines.select(*keys, checked.alias("bits")).withColumn("n_bits", F.length("bits").cast("long"))
+    """keys, bits (the codes of the text's code points, concatenated) and n_bits.  Unknown symbols fail; null stays null."""
+    codes = Codes((ord(symbol), code) for symbol, code in table_rows(table))
 
+    @F.pandas_udf("string")
+    def bits(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else t.translate(codes))
 
-def code_pattern(codes: list[str]) -> str:
-    """A regular expression matching exactly one code (a prefix code makes the match unique)."""
-    return "(" + "|".join(re.escape(c) for c in sorted(codes, key=lambda c: (len(c), c))) + ")"
+    return lines.select(*keys, bits(text).alias("bits")).withColumn("n_bits", F.length("bits").cast("long"))
 
 
 def decode(encoded: DataFrame, table: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no"),
            bits: str = "bits") -> DataFrame:
-    """keys and text restored from bits; a bit string ending inside a code fails."""
+    """keys and text restored from bits; a bit string ending inside a code fails; null stays null."""
     rows = table_rows(table)
-    code_list = [c for _, c in rows]
-    symbols = map_literal({c: s for s, c in rows})
-    if not code_list:
-        tokens = F.array().cast("array<string>")
-    else:
-        tokens = F.regexp_extract_all(F.col(bits), F.lit(code_pattern(code_list)), 1)
-    used = F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: acc + F.length(t))
-    text = F.array_join(F.transform(tokens, lambda t: F.element_at(symbols, t)), "")
-    checked = F.when(used != F.length(F.col(bits)), F.raise_error(F.lit("bits end inside a code"))).otherwise(text)
-    return encoded.select(*keys, checked.alias("text"))
+
+    @F.pandas_udf("string")
+    def text(all_bits: pd.Series) -> pd.Series:
+        read = bit_reader(rows)
+        return all_bits.map(lambda b: None if b is None else read(b))
+
+    return encoded.select(*keys, text(bits).alias("text"))

@@ -56,13 +56,13 @@ def test_wide_group_sum_builds(spark):
 
 def test_assign_and_lloyd_known_cases(spark):
     pts = spark.createDataFrame([(i, [float(a), float(b), 0.0]) for i, (a, b) in
-                                 enumerate([(1, 1), (1, -1), (-1, 1), (-1, -1)])], "id long, features array<double>")
-    got = K.assign_nearest(pts, K.feature_columns(), [(1, 0, 0), (-1, 0, 0)], keep=("id",)).orderBy("id").collect()
+                                 enumerate([(2, 3), (3, 5), (8, 3), (7, 5)])], "id long, features array<double>")
+    got = K.assign_nearest(pts, K.feature_columns(), [(1, 4, 0), (9, 4, 0)], keep=("id",)).orderBy("id").collect()
     assert [r.cluster_id for r in got] == [0, 0, 1, 1]
     pts2 = spark.createDataFrame([(i, list(map(float, p))) for i, p in
-                                  enumerate([(0, 0, 1), (0, 0, -1), (0, 1, 0), (0, 10, 0)])], "id long, features array<double>")
-    cents, rounds, _ = K.kmeans(pts2, K.feature_columns(), [(0, -1, 0), (0, 2, 0)], 12.25, 1, stop="each")
-    assert [tuple(c) for c in cents] == [(0.0, 0.0, 0.0), (0.0, 5.5, 0.0)]
+                                  enumerate([(3, 0, 6), (5, 0, 6), (20, 2, 0), (24, 8, 0)])], "id long, features array<double>")
+    cents, rounds, _ = K.kmeans(pts2, K.feature_columns(), [(0, 0, 0), (30, 0, 0)], 500.0, 9, stop="each")
+    assert [tuple(c) for c in cents] == [(4.0, 0.0, 6.0), (22.0, 5.0, 0.0)] and rounds == 1
     empty = pts.where("id < 0")
     upd = K.update_centroids(empty, K.feature_columns(), [(1.0, 1.0, 1.0)]).collect()
     assert [(r.n_points, r.x) for r in upd] == [(0, 1.0)]
@@ -111,15 +111,15 @@ def test_integer_kmeans_matches_numpy(spark):
 
 
 def test_spatial_known_cells(spark):
-    one = spark.createDataFrame([(1, 123.0, 18.0, 26.0, 0.0, 0.0)], "body_id long, mass double, x double, y double, vx double, vy double")
+    one = spark.createDataFrame([(1, 7.5, -4.0, 3.25, 0.0, 0.0)], "body_id long, mass double, x double, y double, vx double, vy double")
     pyr = SP.centroid_pyramid(one, 4).collect()
-    assert len(pyr) == 4 and all(r.n == 1 and r.mass == 123.0 and (r.cx, r.cy) == (18.0, 26.0) for r in pyr)
-    box = spark.createDataFrame([(1, 1.0, 1.0, 1.0, 0.0, 0.0), (2, 1.0, 97.0, 97.0, 0.0, 0.0),
-                                 (3, 1.0, 25.0, 47.0, 0.0, 0.0), (4, 0.0, 97.0, 1.0, 0.0, 0.0)],
+    assert len(pyr) == 4 and all(r.n == 1 and r.mass == 7.5 and (r.cx, r.cy) == (-4.0, 3.25) for r in pyr)
+    box = spark.createDataFrame([(1, 1.0, 10.0, 10.0, 0.0, 0.0), (2, 1.0, 90.0, 90.0, 0.0, 0.0),
+                                 (3, 1.0, 35.0, 72.0, 0.0, 0.0), (4, 0.0, 90.0, 10.0, 0.0, 0.0)],
                                 "body_id long, mass double, x double, y double, vx double, vy double")
     cells = {(r.cell_x, r.cell_y): r for r in SP.grid_bins(box, 8).collect()}
-    assert (2, 3) in cells and (7, 7) in cells
-    assert (cells[(7, 0)].cx, cells[(7, 0)].cy) == (1 + 7.5 * 12, 1 + 0.5 * 12)
+    assert (2, 6) in cells and (7, 7) in cells
+    assert (cells[(7, 0)].cx, cells[(7, 0)].cy) == (10 + 7.5 * 10, 10 + 0.5 * 10)
     raster = SP.density_raster(box, 200).collect()
     assert max(r.px for r in raster) == 199 and {r.intensity for r in raster} == {120}
 
@@ -134,9 +134,9 @@ def _line_of_sight(h):
 
 
 def test_line_of_sight_known_and_buckets(spark):
-    df = spark.createDataFrame([(7, i, v) for i, v in enumerate([0.0, 1.0, 8.0, 9.0])], "series_id long, idx long, height double")
+    df = spark.createDataFrame([(7, i, v) for i, v in enumerate([0.0, 2.0, 7.0, 6.0, 20.0])], "series_id long, idx long, height double")
     got = [r.max_slope for r in SC.running_max_slope(df).orderBy("idx").collect()]
-    assert got == [0.0, 1.0, 4.0, 4.0]
+    assert got == [0.0, 2.0, 3.5, 3.5, 5.0]
     rnd = random.Random(5)
     series = {s: [0.0] + [rnd.uniform(0, 100) for _ in range(rnd.randrange(1, 300))] for s in range(4)}
     rows = [(s, i, v) for s, h in series.items() for i, v in enumerate(h)]

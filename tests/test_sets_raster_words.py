@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import budget_band, remaining_budget
@@ -15,7 +16,7 @@ from tessera.operators import graph as G
 from tessera.operators import keyed as KY
 from tessera.operators import raster as R
 from tessera.operators.ordering import global_rank
-from tessera.sources.images import decode_png, write_png_files
+from tessera.sources.images import read_image_files, write_png_files
 from tessera.sources.posts import parse_posts, posts_json
 from tessera.streaming import cells as ST
 
@@ -91,13 +92,17 @@ def _alpha(df):
     return {(r.image_id, r.x, r.y): r.rgba & 255 for r in df.collect()}
 
 
-def test_box_blur_known_grids(spark):
-    px = _pixels(spark, {1: [[0, 1, 2], [3, 4, 5], [6, 7, 8], [50, 11, 16]], 2: [[0, 1, 2, 9], [3, 4, 5, 10], [6, 7, 8, 11]]})
-    b1 = _alpha(R.box_blur(px, 1))
-    assert b1[(1, 1, 2)] == 12 and [b1[(1, x, 0)] for x in range(3)] == [2, 2, 3]
-    b2 = _alpha(R.box_blur(px, 2))
-    assert all([b2[(2, x, y)] for x in range(4)] == [4, 5, 5, 6] for y in range(3))
-    assert _alpha(R.box_blur(px, 0)) == _alpha(px)
+def test_box_blur_equals_means_over_clipped_boxes(spark):
+    rnd = random.Random(12)
+    grids = {i: [[rnd.randrange(256) for _ in range(w)] for _ in range(h)] for i, (w, h) in enumerate([(7, 5), (2, 9), (1, 1)])}
+    px = _pixels(spark, grids)
+    for radius in (0, 1, 3):
+        blurred = _alpha(R.box_blur(px, radius))
+        for i, grid in grids.items():
+            for y, row in enumerate(grid):
+                for x in range(len(row)):
+                    box = [v for near in grid[max(y - radius, 0):y + radius + 1] for v in near[max(x - radius, 0):x + radius + 1]]
+                    assert blurred[(i, x, y)] == sum(box) // len(box)
 
 
 def test_channels_round_trip_and_png(spark, scratch):
@@ -111,10 +116,8 @@ def test_channels_round_trip_and_png(spark, scratch):
         assert ch[(x, y)] == (u >> 24, (u >> 16) & 255, (u >> 8) & 255, u & 255)
         w = argb[(x, y)] & 0xFFFFFFFF
         assert (w >> 16 & 255, w >> 8 & 255, w & 255, w >> 24) == ch[(x, y)]
-    files = write_png_files(px, os.path.join(scratch, "png")).collect()
-    img = decode_png(open(files[0].path, "rb").read())
-    assert img.shape == (4, 5, 4)
-    assert all(tuple(img[y, x]) == ch[(x, y)] for x in range(5) for y in range(4))
+    write_png_files(px, os.path.join(scratch, "png")).collect()
+    assert sorted(map(tuple, read_image_files(spark, os.path.join(scratch, "png")).collect())) == sorted(rows)
 
 
 def test_seeds_and_quantization(spark):
@@ -134,23 +137,23 @@ def test_seeds_and_quantization(spark):
 
 
 def test_anagram_joins(spark):
-    words = spark.createDataFrame([(w,) for w in ["ate", "eat", "tea", "Tea", "married", "admirer", "parley", "pearly",
-                                                   "player", "replay", "lard", "dal", "a", "ab", "abba", "b-b"]], "word string")
+    words = spark.createDataFrame([(w,) for w in ["stone", "notes", "onset", "Tones", "elbow", "below", "bowel", "lobe",
+                                                   "bole", "owe", "e", "woe-b", "nest", "tent"]], "word string")
     groups = {r.signature: list(r.words) for r in AN.anagram_groups(words).collect()}
-    assert groups["aet"] == ["Tea", "ate", "eat", "tea"] and len(groups["aelpry"]) == 4
-    assert AN.with_signature(spark.createDataFrame([("Robert",)], "word string")).first().signature == "beorrt"
-    probes = spark.createDataFrame([("eta",), ("zzz",)], "probe string")
-    assert sorted(r.word for r in AN.lookup_anagrams(probes, words).collect()) == ["Tea", "ate", "eat", "tea"]
-    probes2 = spark.createDataFrame([("Lard",), ("abbab",)], "probe string")
+    assert groups["enost"] == ["Tones", "notes", "onset", "stone"] and len(groups["below"]) == 3
+    assert AN.with_signature(spark.createDataFrame([("Otter",)], "word string")).first().signature == "eortt"
+    probes = spark.createDataFrame([("seton",), ("qqq",)], "probe string")
+    assert sorted(r.word for r in AN.lookup_anagrams(probes, words).collect()) == ["Tones", "notes", "onset", "stone"]
+    probes2 = spark.createDataFrame([("Elbows",), ("tenet",)], "probe string")
     got = {(r.probe, r.word): r.remainder for r in AN.join_contained_words(probes2, words).collect()}
     exp = {}
-    for p in ["Lard", "abbab"]:
+    for p in ["Elbows", "tenet"]:
         pc = Counter(p.lower())
         for w in {r.word for r in words.collect()}:
             wc = Counter(w.lower())
             if all(wc[c] <= pc[c] for c in wc):
                 exp[(p, w)] = "".join(sorted((pc - wc).elements()))
-    assert got == exp and got[("Lard", "dal")] == "r"
+    assert got == exp and got[("Elbows", "lobe")] == "sw"
 
 
 def _huffman_cost(weights):
@@ -165,8 +168,8 @@ def _huffman_cost(weights):
 
 
 def test_prefix_code_known_and_round_trip(spark):
-    codes = C.prefix_code([("a", 5), (" ", 4), ("c", 2), ("b", 3)])
-    assert codes == {"a": "0", " ": "10", "c": "110", "b": "111"}
+    codes = C.prefix_code([("m", 6), ("o", 3), ("p", 2), ("q", 1)])
+    assert codes == {"m": "1", "o": "01", "p": "001", "q": "000"}
     assert C.prefix_code([("x", 7)]) == {"x": "0"} and C.prefix_code([]) == {}
     lines = spark.createDataFrame([(0, 1, "ab ab ab aa cc"), (0, 2, ""), (1, 1, "😀 :-) é")], "file_id long, line_no long, text string")
     freqs = C.symbol_frequencies(lines)
@@ -178,10 +181,14 @@ def test_prefix_code_known_and_round_trip(spark):
     enc = C.encode(lines, table)
     dec = {(r.file_id, r.line_no): r.text for r in C.decode(enc, table).collect()}
     assert dec == {(r.file_id, r.line_no): r.text for r in lines.collect()}
-    fixed = spark.createDataFrame([("r", 0, "0"), ("c", 0, "10"), ("v", 0, "110"), ("g", 0, "1110"), ("b", 0, "1111")],
+    fixed = spark.createDataFrame([("k", 0, "00"), ("é", 0, "01"), ("z", 0, "1")],
                                   "symbol string, weight long, code string")
-    one = spark.createDataFrame([(0, 0, "ccvvggbb")], "file_id long, line_no long, text string")
-    assert C.encode(one, fixed).first().bits == "10101101101110111011111111"
+    one = spark.createDataFrame([(0, 0, "zékéz")], "file_id long, line_no long, text string")
+    assert C.encode(one, fixed).first().bits == "10100011"
+    for text, bits in (("zx", "1"), ("z", "10")):
+        with pytest.raises(Exception, match="missing from the code table|inside a code"):
+            wrong = spark.createDataFrame([(0, 0, text, bits)], "file_id long, line_no long, text string, bits string")
+            C.encode(wrong, fixed).collect() + C.decode(wrong, fixed).collect()
 
 
 def _bfs_paths(edges, start):

@@ -7,14 +7,9 @@ from tessera.operators.sampling import stratified_sample, uniform_sample
 from tessera.sources.articles import parse_articles
 from tessera.sources.postings import distinct_postings, parse_postings
 
-ARTICLES = [
-    (1, "Build scripts in Groovy were replaced, slowly, by Haskell"),
-    (2, "Scala calls Java classes without glue"),
-    (3, "Scala compiles for minutes on old laptops"),
-    (4, "Most Java tutorials begin with a greeting"),
-    (5, "An Erlang node answered before Java woke up"),
-    (6, "Nobody prints Java manuals today"),
-]
+# Each article mentions the terms whose number divides its own; glued punctuation and other case are no mentions.
+TERMS = {"Ruby": 2, "PHP": 3, "MATLAB": 4, "Clojure": 7, "CSS": 50}
+ARTICLES = [(n, " ".join(["perl", *(t for t, every in TERMS.items() if n % every == 0), "PHP,", f"chapter{n}"])) for n in range(1, 13)]
 
 
 def _lines(spark, rows):
@@ -37,16 +32,14 @@ def test_parse_articles_keeps_text_and_rejects_untagged(spark):
 
 def test_rankings_on_known_articles(spark):
     docs = spark.createDataFrame(ARTICLES, "line_id long, body string")
-    terms = ["Scala", "Java", "Groovy", "Haskell", "Erlang"]
-    ranked = [tuple(r) for r in T.rank_terms(docs, terms).orderBy("rank").collect()]
-    assert ranked == [("Java", 4, 1), ("Scala", 2, 2), ("Groovy", 1, 3), ("Haskell", 1, 4), ("Erlang", 1, 5)]
-    index = T.inverted_index(docs.where("line_id <= 3"), ["Scala", "Java"], keep=())
-    assert index.groupBy("term").count().count() == 2
-    assert T.rank_matched_terms(docs, terms + ["Cobol"]).count() == 5
-    assert T.rank_terms(docs, terms + ["Cobol"]).where("term = 'Cobol'").first().n_articles == 0
-    assert T.count_mentions(docs, "Java").first().n_articles == 4
-    # 'replaced,' carries a comma: only whole pieces count
-    assert T.filter_mentions(docs, "replaced").count() == 0
+    counts = [(term, len(ARTICLES) // every) for term, every in TERMS.items()]
+    ranked = [tuple(r) for r in T.rank_terms(docs, list(TERMS)).orderBy("rank").collect()]
+    assert ranked == [(*c, i + 1) for i, c in enumerate(counts)] and ranked[-1][1] == 0
+    index = T.inverted_index(docs, ["PHP", "Clojure"], keep=())
+    assert {r.term: r["count"] for r in index.groupBy("term").count().collect()} == {"PHP": 4, "Clojure": 1}
+    assert T.rank_matched_terms(docs, list(TERMS)).count() == 4
+    assert T.count_mentions(docs, "MATLAB").first().n_articles == 3
+    assert T.filter_mentions(docs, "Perl").count() == 0
 
 
 POSTINGS = ["1,1,,,4,Java", "2,2,,1,7", "2,3,,1,9,", "1,4,,,0,PHP", "2,5,,4,-3", "1,6,,,2,Scala",
