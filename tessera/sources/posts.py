@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _OBJECT = "struct<text:string,retweet_count:double,retweets:double>"
 
 
@@ -21,17 +22,16 @@ def parse_posts(batches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     posts: batch_id, position, user, text, retweets.  rejected_batches: batch_id, source,
     reason.  rejected_objects: batch_id, position, object, reason.
     """
-    arr = F.from_json(F.col("payload"), "array<string>")
-    # Inside brackets, a payload with anything after its array is invalid or more than one item.
-    whole = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).cast("array<variant>")
-    kinds = F.transform(F.when(F.size(whole) == 1, F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>")), F.schema_of_variant)
-    all_objects = F.forall(kinds, lambda kind: kind.startswith("OBJECT"))
+    arr = F.from_json("payload", "array<string>", STRICT)
+    # Text after the array would end the outer array early or add to it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit(",0]")), "array<string>", STRICT)) == 2
+    all_objects = alone & F.forall(F.from_json("payload", "array<struct<none:string>>", STRICT), lambda item: item.isNotNull())
     tagged = batches.select("batch_id", "source", arr.alias("_items"),
                             F.coalesce(arr.isNotNull() & all_objects, F.lit(False)).alias("_ok"))
     rejected_batches = tagged.where(~F.col("_ok")).select(
         "batch_id", "source", F.when(F.col("_items").isNull(), "invalid_json").otherwise("not_objects").alias("reason"))
     items = tagged.where("_ok").select("batch_id", "source", F.posexplode("_items").alias("position", "object"))
-    obj = F.from_json(F.col("object"), _OBJECT)
+    obj = F.from_json(F.col("object"), _OBJECT, STRICT)
     count = F.coalesce(obj["retweet_count"], obj["retweets"])
     parsed = items.select("batch_id", F.col("position").cast("int"), F.col("source").alias("user"),
                           "object", obj["text"].alias("text"), count.try_cast("int").alias("retweets"),

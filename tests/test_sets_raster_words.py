@@ -48,6 +48,17 @@ def test_posts_parse_and_precedence(spark):
         assert set(obj) == {"user", "text", "retweets"} and got[(r.batch_id, r.position)] == (obj["user"], obj["text"], obj["retweets"])
 
 
+def test_only_whole_arrays_of_objects_are_accepted(spark):
+    """Made-up payloads: large ones and repeated field names are valid, broken ones are not."""
+    large = '[{"text":"' + "long " * 6_000_000 + '","retweets":1}]'
+    good = [large, '[{"text":"a","text":"b","retweets":1}]', ' [{"text":"[","retweets":2.5, "more":{"x":[1,null]}} ]\n', "[]"]
+    bad = ['[{"text":"a"}', '[{}] ]', "[{}]]", '[{}],7', '[{}] x', "[{}]}", "[1,{}]", '["{}"]', "[null]", "[[{}]]", "{}", "null", "", "[{'text':1}]", "[{},]", None]
+    batches = spark.createDataFrame(list(enumerate([*good, *bad])), "batch_id long, payload string").withColumn("source", F.lit("s"))
+    posts, rejected, _ = parse_posts(batches)
+    assert {r.batch_id for r in rejected.collect()} == set(range(len(good), len(good) + len(bad)))
+    assert sorted((r.batch_id, r.retweets, r.n) for r in posts.select("batch_id", "retweets", F.length("text").alias("n")).collect()) == [(0, 1, 30_000_000), (1, 1, 1), (2, 2, 1)]
+
+
 def test_key_sets_and_quantifiers(spark):
     a = spark.createDataFrame([(1,), (2,), (3,)], "value int")
     b = spark.createDataFrame([(1,), (2,), (4,)], "value int")
