@@ -16,7 +16,10 @@ def stream_latest_values(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def stream_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the edit log, append each cell's changes to a table and return it."""
+    """Stream the edit log, append each cell's changes to a table and return it.
+
+    A run with the ``out_dir`` of an earlier one goes on where that stopped.
+    """
     out = out_dir or output_dir(spark, "cell_changes")
     ST.run_changes(ST.read_edit_stream(spark, base_dir), f"{out}/changes", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/changes")

@@ -32,12 +32,14 @@ STATE_SCHEMA = "last_seq long, last_value string"
 
 
 def read_edit_stream(spark: SparkSession, folder: str, pattern: str = "cell_updates.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the edit files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(SCHEMAS["cell_updates"]).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+                     batch_bytes: int = 1 << 27) -> DataFrame:
+    """Stream the edit files in ``folder`` whose names match ``pattern``, oldest first.
+
+    A micro-batch takes files of about ``batch_bytes`` together, and at least one, so that the first run over a
+    long log does not take all of it at once.
+    """
+    return (spark.readStream.schema(SCHEMAS["cell_updates"]).option("pathGlobFilter", pattern)
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def latest_values(edits: DataFrame, cells: list[str] = CELLS, draft: str = "draft") -> DataFrame:
@@ -50,23 +52,21 @@ def latest_values(edits: DataFrame, cells: list[str] = CELLS, draft: str = "draf
 
 
 def _emit_changes(key, batches, state):
+    edits = pd.concat(list(batches), ignore_index=True).sort_values("update_id", kind="stable")
+    last_seq, last_value = state.get if state.exists else (None, None)
+    before = edits["seq"].cummax().shift()
     if state.exists:
-        last_seq, last_value = state.get
-        seen = True
-    else:
-        last_seq, last_value, seen = None, None, False
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("update_id", kind="stable")
-    out = []
-    for row in pdf.itertuples(index=False):
-        value = None if pd.isna(row.value) else row.value
-        if seen and row.seq <= last_seq:
-            continue
-        if not seen or value != last_value:
-            out.append((row.sheet_id, row.cell, row.seq, value, row.ts))
-        last_seq, last_value, seen = row.seq, value, True
-    if seen:
-        state.update((int(last_seq), last_value))
-    yield pd.DataFrame(out, columns=["sheet_id", "cell", "seq", "value", "ts"])
+        before = before.fillna(last_seq).clip(lower=last_seq)
+    edits = edits[before.isna() | (edits["seq"] > before)]
+    if edits.empty:
+        return
+    value = edits["value"].astype(object).where(edits["value"].notna(), None)
+    previous = value.shift()
+    previous.iloc[0] = last_value
+    changed = ~((value == previous) | (value.isna() & previous.isna()))
+    changed.iloc[0] |= not state.exists
+    state.update((int(edits["seq"].iloc[-1]), value.iloc[-1]))
+    yield edits.assign(value=value).loc[changed, ["sheet_id", "cell", "seq", "value", "ts"]]
 
 
 def changes(edits: DataFrame) -> DataFrame:
