@@ -19,7 +19,10 @@ from tessera.session import materialize
 
 BLANKS = r"[ \t\x0B\f\r]+"
 # A whole run of key characters with a digit; looking for the digit only where a run starts takes linear time.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}"
+LONG_VALUE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}"
+# What a secret's name introduces may be shorter and have no digit.
+SECRET_NAME = r"(?i:secret|token|passw|pwd|api_?key|credential)[A-Za-z_]{0,16}[\x22']?"
+CANDIDATE = rf"(?<={SECRET_NAME}[=:][\x22']?)[A-Za-z0-9_+/=-]{{8,}}|{LONG_VALUE}"
 NAMING = r"(?i)(secret|token|passw|pwd|api|auth|credential|private|access|key)"
 REFERRING = r"(?i)(commit|sha|md5|hash|digest|checksum|order|invoice|isbn|serial|number|id)$"
 TESTING = r"(?i)(test|example|sample|fixture|mock|docs?)(/|\b|_)"
@@ -33,12 +36,12 @@ def findings(docs: DataFrame, path: Column) -> DataFrame:
 
     A word without blanks can hold many values, as in minified files.  ``word`` is a value with the
     text up to its neighbours in the word; ``before`` and ``after`` are the words around, and empty
-    on a side where the value has a neighbour.
+    on a side where the value has a neighbour.  A secret's name, the sign after it and its value are one word.
     """
-    lines = docs.select("doc_id", path.alias("path"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike("[0-9]"))
-    words = lines.select("doc_id", "path", "line_no", F.split("line", BLANKS).alias("words"))
+    lines = docs.select("doc_id", path.alias("path"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(f"[0-9]|{SECRET_NAME} *[=:]"))
+    words = lines.select("doc_id", "path", "line_no", F.split(F.regexp_replace("line", f"({SECRET_NAME}) *([=:]) *", "$1$2"), BLANKS).alias("words"))
     near = F.transform("words", lambda w, i: F.struct(i.alias("word_no"), w.alias("word")))
-    hits = F.filter(near, lambda x: x["word"].rlike(r"[0-9]") & x["word"].rlike(CANDIDATE))
+    hits = F.filter(near, lambda x: x["word"].rlike(CANDIDATE))
 
     def around(x: Column) -> Column:
         at = x["word_no"]
@@ -78,24 +81,31 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("features", F.struct(*[numbers.get(f, flags.get(f)).cast("double").alias(f) for f in FEATURES])).drop("in_words"))
 
 
-def fit_forest(labelled: DataFrame, dictionary: DataFrame, trees: int = 30, depth: int = 8, seed: int = 1) -> PipelineModel:
-    """Train the forest on at most ``TRAINING_ROWS`` findings with a ``label`` of 1 (secret) or 0."""
+def fit_forest(labelled: DataFrame, dictionary: DataFrame, trees: int = 30, depth: int = 8, seed: int = 1) -> PipelineModel | None:
+    """Train the forest on at most ``TRAINING_ROWS`` findings with a ``label`` of 1 (secret) or 0; None if only one kind is labelled."""
     order = F.xxhash64("value", "before", "word")
     sample = with_features(labelled.where("label in (0, 1)").orderBy(order, "label").limit(TRAINING_ROWS), dictionary)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, labelCol="label", featuresCol="inputs")
     rows = materialize(sample.select("features.*", F.col("label").cast("double").alias("label"), order.alias("order")).orderBy("order"),
                        "training-findings")
+    if rows.select("label").distinct().count() < 2:
+        return None
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="inputs"), forest]).fit(rows)
 
 
 def scan_secrets(docs: DataFrame, path: Column, labelled: DataFrame, dictionary: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(doc_id, line_no, word_no, value_no, n_chars, probability, secret)`` for each finding; its value is not repeated.
 
-    Lines, words and the values of a word are counted from 0.  Null and empty texts have no findings, a null path counts as
+    Unless both kinds of findings are labelled, nothing can be ruled out: every finding is taken for a secret, with
+    a null probability.  Lines, words and the values of a word are counted from 0.  Null and empty texts have no findings, a null path counts as
     empty, and repeated rows return theirs again.
     """
     model = fit_forest(labelled, dictionary)
-    scored = model.transform(with_features(findings(docs, path), dictionary)
+    found = findings(docs, path)
+    if model is None:
+        return found.select("doc_id", "line_no", "word_no", "value_no", F.length("value").alias("n_chars"),
+                            F.lit(None).cast("double").alias("probability"), F.lit(True).alias("secret"))
+    scored = model.transform(with_features(found, dictionary)
                              .select("doc_id", "line_no", "word_no", "value_no", F.length("value").alias("n_chars"), "features.*"))
     probability = F.get(vector_to_array("probability"), F.lit(1))
     return (scored.select("doc_id", "line_no", "word_no", "value_no", "n_chars", probability.alias("p"))

@@ -48,3 +48,20 @@ def test_odd_rows_have_defined_results(documents, odd_rows):
     found = secret_scan.findings(docs, F.col("source")).collect()
     assert [(r.doc_id, r.line_no, r.word_no) for r in found] == [(70, 0, 0), (71, 2, 0)]
     assert secret_scan.findings(docs.limit(0), F.col("source")).collect() == []
+
+
+def test_named_secrets_may_be_short_or_without_digits(spark, documents):
+    # made-up credentials
+    rows = [(1, "password = hunter2secret"), (2, 'the "client_secret" : "abcdefghijklmnopqrstuvwxyz", next'), (3, "pwd: opensesame now"),
+            (4, "the secret of a long life is sleep"), (5, "token = short"), (6, "averylongwordwithoutanydigit")]
+    found = {(r.doc_id, r.value, r.word_no) for r in secret_scan.findings(documents(rows), F.col("source")).collect()}
+    assert found == {(1, "password=hunter2secret", 0), (2, "abcdefghijklmnopqrstuvwxyz", 1), (3, "opensesame", 0)}
+
+
+def test_nothing_is_ruled_out_without_labels_of_both_kinds(spark, documents):
+    docs = documents([(1, "see commit 0123456789abcdef0123"), (2, None)])
+    labelled = secret_scan.findings(docs, F.col("source")).withColumn("label", F.lit(0))
+    words = spark.createDataFrame([("commit",)], "word string")
+    for labels in (labelled, labelled.limit(0)):
+        assert [(r.doc_id, r.probability, r.secret) for r in secret_scan.scan_secrets(docs, F.col("source"), labels, words).collect()] == [(1, None, True)]
+    assert secret_scan.scan_secrets(docs.limit(0), F.col("source"), labelled.limit(0), words).collect() == []
