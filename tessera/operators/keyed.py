@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -77,3 +77,15 @@ def group_quantifier(df: DataFrame, group: str, groups: DataFrame, pred: Column,
     return F.broadcast(groups).join(per, group, "left").select(
         group, F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts"),
         F.coalesce(F.col("_q"), empty).alias(out))
+
+
+def repost_flows(posts: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+    """Which source's texts each other source posted again: origin, reposter, n_texts, n_posts, shares.
+
+    A text comes from the source of its first post by ``order_cols``.  Posts are added up by text and
+    source before texts are compared, so a text posted very often is no more than one row per source.
+    """
+    by_source = posts.groupBy("text", "user").agg(F.min(F.struct(*order_cols)).alias("first"), F.count("*").alias("posts"), F.sum("retweets").alias("shares"))
+    origin = F.first("user").over(Window.partitionBy("text").orderBy("first"))
+    return (by_source.withColumn("origin", origin).where("user != origin").groupBy("origin", F.col("user").alias("reposter"))
+            .agg(F.count("*").alias("n_texts"), F.sum("posts").alias("n_posts"), F.sum("shares").alias("shares")))

@@ -170,6 +170,15 @@ def _like_any(words: list[str]) -> str:
     return "(" + " OR ".join(f"contains(text, '{w}')" for w in words) + ")"
 
 
+def repost_flow_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which sources posted the texts of which others again, with the shares they got; rejected payloads are written below ``out_dir``."""
+    out = out_dir or output_dir(spark, "repost_flow")
+    good, bad_batches, bad_objects = parsed(spark, base_dir)
+    bad_batches.write.mode("overwrite").parquet(f"{out}/rejected_batches")
+    bad_objects.write.mode("overwrite").parquet(f"{out}/rejected_objects")
+    return KY.repost_flows(good, ORDER)
+
+
 POSTS_CTE = """
 valid AS (
   SELECT batch_id, source, payload FROM post_batches
@@ -228,3 +237,9 @@ GROUP_EXISTS_SQL = (f"WITH {POSTS_CTE}, sources(source) AS (VALUES {_SOURCES_VAL
                     "SELECT s.source, count(p.text) AS n_posts, "
                     "coalesce(bool_or(contains(p.text, 'iPhone')), false) AS any_match "
                     "FROM sources s LEFT JOIN posts p ON p.\"user\" = s.source GROUP BY s.source")
+
+REPOST_FLOW_JOB_SQL = f"""
+WITH {POSTS_CTE},
+traced AS (SELECT *, first("user") OVER (PARTITION BY text ORDER BY batch_id, position) AS origin FROM posts)
+SELECT origin, "user" AS reposter, count(DISTINCT text) AS n_texts, count(*) AS n_posts, CAST(sum(retweets) AS BIGINT) AS shares
+FROM traced WHERE "user" <> origin GROUP BY ALL"""
