@@ -108,12 +108,13 @@ def fill(docs: Iterable[tuple[object, np.ndarray]], length: int) -> Iterator[lis
         rest -= size
 
 
-def pack(docs: DataFrame, ranks_path: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, length: int = 2048, with_ids: bool = True, passes: int = 1) -> DataFrame:
     """Pack every document's tokens and an end mark into sequences of at most ``length`` tokens.
 
     One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, unless
     turned off, the token ``ids``.  Null and empty texts are just the end mark.  Repeated rows are
-    packed each time.  ``ranks_path`` must be readable on every executor.  Other columns are ignored.
+    packed each time.  With several ``passes`` over the curve, consecutive rows are dealt to different ones, so up to so
+    many copies of a document in a row end up far from each other.  ``ranks_path`` must be readable on every executor.  Other columns are ignored.
     """
     columns = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
                + ", ids array<int>" * with_ids)
@@ -137,8 +138,10 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, with_ids: bool =
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     tie = F.xxhash64("doc_id")  # spreads documents that share a place
-    return (docs.select("doc_id", "text", curve_key("text").alias("key"), tie.alias("tie"))
-            .repartitionByRange("key", "tie").sortWithinPartitions("key", "tie", "doc_id").select("doc_id", "text")
+    turn = [(F.monotonically_increasing_id() % passes).alias("turn")] if passes > 1 else []
+    place = ["turn"] * len(turn) + ["key", "tie"]
+    return (docs.select("doc_id", "text", *turn).select("*", curve_key("text").alias("key"), tie.alias("tie"))
+            .repartitionByRange(*place).sortWithinPartitions(*place, "doc_id").select("doc_id", "text")
             .mapInPandas(pieces, columns))
 
 

@@ -121,5 +121,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits).where("doc_id is not null")
     ids = materialize(found.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")), "duplicate-ids")
     once = docs.join(ids.where("doc_id != first or rows > 1").select("doc_id"), "doc_id", "left_anti")
+    if ids.where("doc_id = first and rows > 1").isEmpty():
+        return once.select(*docs.columns)
     repeated = docs.join(ids.where("doc_id = first and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated).select(*docs.columns)

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -60,3 +61,10 @@ def test_similar_documents_are_neighbours():
     english, german = "the cat sat on the mat and then it went on " * 9, "der hund lief durch den wald und dann weiter " * 9
     near = np.linalg.norm(packing.project(english) - packing.project(english + "home"))
     assert near < np.linalg.norm(packing.project(english) - packing.project(german)) / 3
+
+
+def test_copies_of_a_document_share_no_sequence(documents):
+    rng = random.Random(9)
+    rows = [(i // 2, text) for i, text in enumerate(t for _ in range(120) for t in [" ".join(rng.choices(["red", "blue", "green", "tall"], k=rng.randint(50, 900)))] * 2)]
+    starts = [r for r in packing.pack(documents(rows).coalesce(1), packing.default_ranks(), 512, passes=2).collect() if r.start == 0]
+    assert len(starts) == 240 and len({(r.doc_id, r.sequence_id) for r in starts}) == 240
