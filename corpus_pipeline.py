@@ -2,7 +2,7 @@
 
 Documents that fail the quality rules go and the others lose their boilerplate, repeated lines are
 cut, one document of each near-duplicate group stays, the sources are mixed to their target weights,
-and the result is packed.  Each stage works on all that the stage before it kept.
+and the result is packed, the second copy of a document far from the first.  Each stage works on all that the stage before it kept.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(docs, packing.default_ranks())
+    return packing.pack(docs, packing.default_ranks(), passes=2)
 
 
 STAGES = [
