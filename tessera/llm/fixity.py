@@ -59,11 +59,35 @@ def differing(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
             .where("not expected <=> found"))
 
 
+def problems(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """``(archive, offset, problem)`` of two lists of ``(archive, offset, hash)`` that should be the same.
+
+    Records are aligned by their hashes, so those that only moved are no problem.  The others are paired by
+    offset, and then by their order between the same aligned records.
+    """
+    nth = F.row_number().over(Window.partitionBy("archive", "hash").orderBy("offset"))
+    expected, found = (r.withColumn("nth", nth).withColumnRenamed("offset", name) for r, name in ((expected, "was"), (found, "now")))
+    both = materialize(expected.join(found, ["archive", "hash", "nth"], "full").select("archive", "was", "now"), "aligned-records")
+    gaps = []
+    for own, other in (("was", "now"), ("now", "was")):
+        order = Window.partitionBy("archive").orderBy(own)
+        gaps.append(both.where(F.col(own).isNotNull()).withColumn("gap", F.count(other).over(order)).where(F.col(other).isNull()).select("archive", own, "gap"))
+    in_place = gaps[0].join(gaps[1].drop("gap"), (gaps[0]["archive"] == gaps[1]["archive"]) & (F.col("was") == F.col("now"))).select(gaps[0]["archive"], "was")
+    in_place = materialize(in_place.distinct(), "damaged-records")
+    left = [g.join(in_place.withColumnRenamed("was", own), ["archive", own], "left_anti")
+            .withColumn("nth", F.row_number().over(Window.partitionBy("archive", "gap").orderBy(own))) for g, own in zip(gaps, ("was", "now"), strict=True)]
+    problem = F.when(F.col("now").isNull(), "missing").when(F.col("was").isNull(), "extra").otherwise("damaged")
+    return (left[0].join(left[1], ["archive", "gap", "nth"], "full").select("archive", F.coalesce("was", "now").alias("offset"), problem.alias("problem"))
+            .unionByName(in_place.select("archive", F.col("was").alias("offset"), F.lit("damaged").alias("problem"))))
+
+
 def audit(master: DataFrame, replica: DataFrame) -> DataFrame:
     """``(archive, offset, problem)``: the records that differ between two replicas, as ``damaged``, ``missing`` or ``extra``.
 
     Both are tables of ``(archive, offset, record)``; other columns are ignored, as are rows without an
-    archive or offset.  Replicas that agree return no row.
+    archive or offset.  A lost or added record moves all that follow it; only the record itself is returned.
+    The offset is that in the master, and in the replica for extra records.  Of identical records the last
+    are missing or extra.  Replicas that agree return no row.
     """
     sides = [materialize(hash_records(r.where("archive is not null and offset is not null")), "record-hashes") for r in (master, replica)]
     last = max(s.agg(F.max("offset")).first()[0] or 0 for s in sides)
@@ -80,5 +104,4 @@ def audit(master: DataFrame, replica: DataFrame) -> DataFrame:
         wrong = differing(*nodes, ["archive", "place"])
     ranges = wrong.select("archive", "place")
     records = [s.withColumn("place", F.floor(F.col("offset") / RANGE_BYTES)).join(ranges, ["archive", "place"], "left_semi") for s in sides]
-    problem = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("damaged")
-    return differing(*records, ["archive", "offset"]).select("archive", "offset", problem.alias("problem")).distinct()
+    return problems(*[r.select("archive", "offset", "hash") for r in records])

@@ -31,6 +31,19 @@ def test_the_audit_finds_exactly_the_changes(spark, monkeypatch):
     assert fixity.audit(master, master).collect() == []
 
 
+def test_a_lost_record_does_not_damage_those_after_it(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 1 << 12)
+    original = pages(spark)
+    master = fixity.warc_records(original, 1000)
+    place = {int(bytes(r.record).split(b"urn:page:")[1].split(b">")[0]): r.offset for r in master.collect()}
+    new = spark.createDataFrame([(1000 - 1, "http://h.example/new", "added")], original.schema)
+    changed = original.where("page_id not in (50, 51, 300)").withColumn("html", F.when(F.col("page_id") == 200, "broken").otherwise(F.col("html")))
+    replica = fixity.warc_records(changed.union(new), 1000)
+    found = {tuple(r) for r in fixity.audit(master, replica).collect()}
+    last = replica.agg(F.max("offset")).first()[0]
+    assert found == {(0, place[50], "missing"), (0, place[51], "missing"), (0, place[300], "missing"), (0, place[200], "damaged"), (0, last, "extra")}
+
+
 def test_odd_rows_have_defined_results(spark):
     odd = spark.createDataFrame([(1, None, None), (1, None, None), (None, "u", "h"), (2, "", "é")], "page_id long, url string, html string")
     records = fixity.warc_records(odd.withColumn("archive", F.lit("clash")))
