@@ -5,7 +5,7 @@ into groups; two tokens are linked where their bytes overlap.  Most groups are o
 kind with the same bytes.  These follow from the token of the first kind alone, so they are counted
 in one vector over its vocabulary, and only pairs from irregular groups are shuffled.
 
-Texts are encoded once, in chunks of about a megabyte.  A chunk is one row: its links as numbers into
+Texts are encoded once, in chunks of about half a megabyte.  A chunk is one row: its links as numbers into
 the chunk's own list of distinct pairs.  Only these lists meet the corpus-wide counts, so a pair is
 looked up once per chunk and not once per document.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.llm.packing import tokenizer
 from tessera.session import materialize
 
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 19
 CHUNK = ("docs array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups array<string>, "
          "same binary, same_ends array<long>, other binary, other_ends array<long>, pairs array<long>, counts array<long>")
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
@@ -107,7 +107,7 @@ def link(docs: list[object], tokens: list[tuple[np.ndarray, np.ndarray]], v: Voc
 
 
 def chunks(rows: Iterable[tuple[object, str | None]], v: Vocabularies) -> Iterator[tuple[list, list]]:
-    """Documents and their tokens, about a megabyte of text at a time."""
+    """Documents and their tokens, about half a megabyte of text at a time."""
     docs, tokens, size = [], [], 0
     for doc_id, text in rows:
         docs.append(None if pd.isna(doc_id) else int(doc_id))
