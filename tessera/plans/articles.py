@@ -68,6 +68,11 @@ def term_ranking_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/ranking")
 
 
+def language_vocabulary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty words most typical of the articles that mention each language."""
+    return T.typical_words(articles(spark, base_dir)[0]).withColumnRenamed("term", "language")
+
+
 _TERMS_VALUES = ", ".join(f"('{t}', {i})" for i, t in enumerate(T.LANGUAGES))
 
 ARTICLES_CTE = """
@@ -114,6 +119,17 @@ INVERTED_INDEX_SQL = (f"WITH {ARTICLES_CTE}, {TERMS_CTE} SELECT t.term, a.line_i
 
 TERM_RANKING_JOB_SQL = RANK_TERMS_SQL
 
+LANGUAGE_VOCABULARY_JOB_SQL = f"""WITH {ARTICLES_CTE}, {TERMS_CTE},
+tokens AS (SELECT DISTINCT line_id, unnest(string_split(body, ' ')) AS word FROM articles),
+mentions AS (SELECT line_id, term FROM tokens JOIN terms ON word = term),
+words AS (SELECT * FROM tokens WHERE word <> '' AND word NOT IN (SELECT term FROM terms)),
+totals AS (SELECT term, count(*) AS n_term, (SELECT count(*) FROM articles) AS n_all FROM mentions GROUP BY term),
+of_word AS (SELECT word, count(*) AS n_word FROM words GROUP BY word),
+of_both AS (SELECT term, word, count(*) AS n_both FROM words JOIN mentions USING (line_id) GROUP BY term, word),
+leads AS (SELECT *, n_both * n_all - n_word * n_term AS lead FROM of_both JOIN of_word USING (word) JOIN totals USING (term)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY lead DESC, word) AS rank FROM leads WHERE lead > 0)
+SELECT term AS language, CAST(rank AS INTEGER) AS rank, word, n_both, n_word FROM ranked WHERE rank <= 20"""
+
 
 def rank_from_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ranking computed from the sizes of the inverted index's posting lists."""

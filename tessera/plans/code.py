@@ -26,6 +26,11 @@ def bracket_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.bracket_audit(lines(spark, base_dir))
 
 
+def bracket_fault_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every round bracket without a partner in its file, with its line and position."""
+    return SC.unmatched_brackets(read_table(spark, base_dir, "code_lines"))
+
+
 def symbol_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.symbol_frequencies(lines(spark, base_dir))
 
@@ -91,6 +96,14 @@ NESTING_AUDIT_SQL = (f"WITH {LINES_CTE}, "
                      "SELECT f.file_id, f.n_lines, CAST(coalesce(a.net, 0) AS BIGINT) AS net, "
                      "CAST(coalesce(a.lo, 0) AS BIGINT) AS min_depth, coalesce(a.net, 0) = 0 AND coalesce(a.lo, 0) = 0 "
                      "AS balanced FROM files f LEFT JOIN agg a USING (file_id)")
+BRACKET_FAULT_JOB_SQL = f"""WITH {LINES_CTE},
+chars AS (SELECT file_id, line_no, i, substr(text, i, 1) AS bracket FROM src, range(1, length(text) + 1) t(i)),
+depths AS (SELECT *, sum(CASE bracket WHEN '(' THEN 1 ELSE -1 END) OVER (PARTITION BY file_id ORDER BY line_no, i) AS depth
+           FROM chars WHERE bracket IN ('(', ')')),
+around AS (SELECT *, min(depth) OVER (PARTITION BY file_id ORDER BY line_no, i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lo,
+                  min(depth) OVER (PARTITION BY file_id ORDER BY line_no, i ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_lo FROM depths)
+SELECT file_id, line_no, CAST(i - 1 AS INTEGER) AS position, bracket FROM around
+WHERE CASE bracket WHEN ')' THEN depth < least(0, coalesce(lo, 0)) ELSE coalesce(next_lo >= depth, true) END"""
 DECODE_CORPUS_SQL = f"WITH {LINES_CTE} SELECT file_id, line_no, text FROM src"
 SYMBOL_FREQUENCIES_SQL = (f"WITH {LINES_CTE} SELECT symbol, count(*) AS weight FROM "
                           "(SELECT unnest(string_split(text, '')) AS symbol FROM src WHERE text <> '') GROUP BY symbol")
