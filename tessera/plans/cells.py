@@ -25,6 +25,15 @@ def stream_changes(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/changes")
 
 
+def import_history(spark: SparkSession, folder: str, out_dir: str, batch_bytes: int = 1 << 27) -> DataFrame:
+    """Stream all edit files in ``folder`` into a history of cell values below ``out_dir`` and return it.
+
+    A run with the ``out_dir`` of an earlier one goes on where that stopped.
+    """
+    ST.run_history(ST.read_edit_stream(spark, folder, "*.parquet", batch_bytes), out_dir, f"{out_dir}/checkpoint")
+    return ST.current_history(spark, out_dir)
+
+
 LATEST_CTE = """
 latest AS (SELECT sheet_id, cell, arg_max_null(value, seq) AS value FROM cell_updates GROUP BY sheet_id, cell),
 wide AS (SELECT s.sheet_id,

@@ -6,7 +6,8 @@ sheet, partially aggregated before the shuffle), so late and out-of-order edits
 update it.  ``changes`` emits a cell's first value and then only values that differ from
 the previous accepted one, ignoring edits at or below the highest accepted ``seq``; it
 keeps (last seq, last value) per cell in ``applyInPandasWithState``.  Both have a batch
-form used on static tables and in tests.
+form used on static tables and in tests.  ``run_history`` keeps a table of the periods in which
+each cell held a value, and corrects it when edits arrive late.
 """
 
 from __future__ import annotations
@@ -88,6 +89,48 @@ def changes_batch(edits: DataFrame) -> DataFrame:
         "sheet_id", "cell", "seq", "value", "ts")
 
 
+def periods(edits: DataFrame) -> DataFrame:
+    """``(sheet_id, cell, from_seq, to_seq, value, from_ts, n_edits)``: which value each cell held, in the order of ``seq``.
+
+    Successive edits with the same value are one period; a cleared cell holds null.  The last period has no
+    ``to_seq``.  Of edits that repeat a ``seq`` the one with the lowest ``update_id`` counts.
+    """
+    once = edits.groupBy("sheet_id", "cell", "seq").agg(F.min(F.struct("update_id", "value", "ts")).alias("e"))
+    key = Window.partitionBy("sheet_id", "cell").orderBy("seq")
+    begins = F.lag("seq").over(key).isNull() | ~F.col("value").eqNullSafe(F.lag("value").over(key))
+    marked = once.select("sheet_id", "cell", "seq", "e.value", "e.ts").withColumn("_begins", begins.cast("long"))
+    number = F.sum("_begins").over(key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (marked.withColumn("_period", number).groupBy("sheet_id", "cell", "_period")
+             .agg(F.min("seq").alias("from_seq"), F.max("value").alias("value"), F.min_by("ts", "seq").alias("from_ts"), F.count("*").alias("n_edits")))
+    following = F.lead("from_seq").over(Window.partitionBy("sheet_id", "cell").orderBy("_period"))
+    return found.select("sheet_id", "cell", "from_seq", following.alias("to_seq"), "value", "from_ts", "n_edits")
+
+
+def run_history(edits: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep the history of all cells up to date until the available input is consumed.
+
+    Each micro-batch adds its edits to a log and writes the whole history of the cells it touches anew, so that a
+    late edit corrects periods written before.  Both go to the batch's own folders, which a replay overwrites, so a
+    restart neither loses nor doubles an edit.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/edits/batch_id={batch_id}")
+        log = batch.sparkSession.read.parquet(f"{out_dir}/edits")
+        touched = log.where(F.col("batch_id") == batch_id).select("sheet_id", "cell").distinct()
+        renewed = periods(log.join(touched, ["sheet_id", "cell"], "left_semi"))
+        renewed.write.mode("overwrite").parquet(f"{out_dir}/periods/batch_id={batch_id}")
+
+    q = edits.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
+def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The history as of the last micro-batch: each cell's periods from the latest batch that touched it."""
+    written = spark.read.parquet(f"{out_dir}/periods")
+    latest = written.groupBy("sheet_id", "cell").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(latest, ["sheet_id", "cell", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_latest_values(edits: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run the latest-values stream until the available input is consumed.
 
