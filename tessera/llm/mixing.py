@@ -17,13 +17,14 @@ from collections.abc import Mapping, Sequence
 from itertools import cycle
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tessera.session import materialize
 
 HASH_RANGES_SHIFT = 48
+BROADCAST_ROWS = 100_000
 
 
 @F.pandas_udf(LongType())
@@ -113,6 +114,12 @@ def seeded(doc_id: Column | str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id)
 
 
+def _broadcast_if_small(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A table of the rows that joins send to all executors only if it has at most ``BROADCAST_ROWS``."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
+
+
 def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_copies: int = 2,
              seed: int = 11) -> DataFrame:
     """``(pattern, words, target, copies, below)`` per membership pattern of ``(doc_id, sources, size)``.
@@ -133,7 +140,7 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: floa
     taken = route(patterns, quotas, max_copies)
     rows = [(r.pattern, sum(totals[s] for s in p), sum(quotas[s] for s in p), t // w if w else 0, t % w if w else 0)
             for r, (p, w), t in zip(found, patterns, taken, strict=True)]
-    shares = F.broadcast(spark.createDataFrame(rows, "pattern string, words long, target double, copies long, rest long"))
+    shares = _broadcast_if_small(spark, rows, "pattern string, words long, target double, copies long, rest long")
 
     placed = (sizes.select(F.to_json("sources").alias("pattern"), seeded("doc_id", seed).alias("place"), "size")
               .join(shares.where("rest > 0").select("pattern", "rest"), "pattern")
@@ -151,7 +158,7 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: floa
     below = F.coalesce("within", F.shiftleft("range", HASH_RANGES_SHIFT) + F.lit((1 << HASH_RANGES_SHIFT) - 1))
     plan = (shares.join(last, "pattern", "left").join(full, "pattern", "left")
             .select("pattern", "words", "target", "copies", below.alias("below")).collect())
-    return spark.createDataFrame(plan, "pattern string, words long, target double, copies long, below long")
+    return _broadcast_if_small(spark, plan, "pattern string, words long, target double, copies long, below long")
 
 
 def mix_sources(docs: DataFrame, sources: Column | str = "source", weights: Sequence[float] = (5, 2, 1),
@@ -173,7 +180,7 @@ def mix_sources(docs: DataFrame, sources: Column | str = "source", weights: Sequ
     plan = plan_mix(sized, weights, share, max_copies, seed)
     plan = plan.select(F.struct("*").alias("_plan"))
     extra = F.when(seeded("doc_id", seed) <= F.col("_plan.below"), 1).otherwise(0)
-    return (docs.drop("mix").join(F.broadcast(plan), F.to_json(member) == F.col("_plan.pattern"))
+    return (docs.drop("mix").join(plan, F.to_json(member) == F.col("_plan.pattern"))
             .withColumn("mix", F.struct(words.alias("size"), F.col("_plan.words").alias("source_size"),
                                         F.col("_plan.target").alias("target"), (F.col("_plan.copies") + extra).alias("copies")))
             .drop("_plan"))

@@ -40,6 +40,13 @@ def test_documents_of_several_sources(spark):
     assert abs(mix.agg(F.sum(F.col("mix.size") * F.col("mix.copies"))).first()[0] - 601) <= 8
 
 
+def test_many_patterns_give_the_same_mix_without_a_broadcast(documents, monkeypatch):
+    docs = documents([(i, "w " * (i % 9), f"s{i % 40}") for i in range(900)])
+    expected = sorted(tuple(r) for r in mixing.mix_sources(docs).select("doc_id", "mix.copies").collect())
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
+    assert sorted(tuple(r) for r in mixing.mix_sources(docs).select("doc_id", "mix.copies").collect()) == expected
+
+
 def test_mixed_documents_repeat_rows(documents):
     docs = documents([(i, "a b c", "s") for i in range(50)])
     mixed = mixing.mixed_documents(docs)
