@@ -54,18 +54,19 @@ def test_wide_group_sum_builds(spark):
     assert SV.sum_column_groups(df).first().other == 346 / 60
 
 
-def test_assign_and_lloyd_known_cases(spark):
-    pts = spark.createDataFrame([(i, [float(a), float(b), 0.0]) for i, (a, b) in
-                                 enumerate([(2, 3), (3, 5), (8, 3), (7, 5)])], "id long, features array<double>")
-    got = K.assign_nearest(pts, K.feature_columns(), [(1, 4, 0), (9, 4, 0)], keep=("id",)).orderBy("id").collect()
-    assert [r.cluster_id for r in got] == [0, 0, 1, 1]
-    pts2 = spark.createDataFrame([(i, list(map(float, p))) for i, p in
-                                  enumerate([(3, 0, 6), (5, 0, 6), (20, 2, 0), (24, 8, 0)])], "id long, features array<double>")
-    cents, rounds, _ = K.kmeans(pts2, K.feature_columns(), [(0, 0, 0), (30, 0, 0)], 500.0, 9, stop="each")
-    assert [tuple(c) for c in cents] == [(4.0, 0.0, 6.0), (22.0, 5.0, 0.0)] and rounds == 1
-    empty = pts.where("id < 0")
-    upd = K.update_centroids(empty, K.feature_columns(), [(1.0, 1.0, 1.0)]).collect()
-    assert [(r.n_points, r.x) for r in upd] == [(0, 1.0)]
+def test_points_go_to_their_nearest_centroid(spark):
+    rng = np.random.default_rng(8)
+    x, centroids = rng.normal(size=(300, 3)), rng.normal(size=(11, 3))
+    pts = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, features array<double>")
+    near = ((x[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)
+    got = K.assign_nearest(pts, K.feature_columns(), [tuple(map(float, c)) for c in centroids], keep=("id",)).orderBy("id").collect()
+    assert [r.cluster_id for r in got] == near.tolist()
+    moved = {r.cluster_id: r for r in K.update_centroids(pts, K.feature_columns(), [tuple(map(float, c)) for c in centroids]).collect()}
+    for k in range(len(centroids)):
+        assert moved[k].n_points == (near == k).sum()
+        assert abs(moved[k].x - (x[near == k, 0].mean() if (near == k).any() else centroids[k, 0])) < 1e-9
+    alone = K.update_centroids(pts.where("id < 0"), K.feature_columns(), [(0.5, 0.25, 2.0)]).collect()
+    assert [(r.n_points, r.x) for r in alone] == [(0, 0.5)]
 
 
 def _numpy_kmeans(x, w, c, eta, rounds_cap, integer, stop):
@@ -111,9 +112,12 @@ def test_integer_kmeans_matches_numpy(spark):
 
 
 def test_spatial_known_cells(spark):
-    one = spark.createDataFrame([(1, 7.5, -4.0, 3.25, 0.0, 0.0)], "body_id long, mass double, x double, y double, vx double, vy double")
-    pyr = SP.centroid_pyramid(one, 4).collect()
-    assert len(pyr) == 4 and all(r.n == 1 and r.mass == 7.5 and (r.cx, r.cy) == (-4.0, 3.25) for r in pyr)
+    rng = np.random.default_rng(9)
+    some = [(i, float(rng.integers(0, 5)), *map(float, rng.normal(size=2)), 0.0, 0.0) for i in range(200)]
+    pyr = SP.centroid_pyramid(spark.createDataFrame(some, "body_id long, mass double, x double, y double, vx double, vy double"), 4).toPandas()
+    per_level = pyr.assign(moment=pyr["mass"] * pyr["cx"]).groupby("level")[["n", "mass", "moment"]].sum()
+    assert len(per_level) == 4 and (per_level["n"] == 200).all() and (per_level["mass"] == sum(b[1] for b in some)).all()
+    assert np.allclose(per_level["moment"], sum(b[1] * b[2] for b in some))
     box = spark.createDataFrame([(1, 1.0, 10.0, 10.0, 0.0, 0.0), (2, 1.0, 90.0, 90.0, 0.0, 0.0),
                                  (3, 1.0, 35.0, 72.0, 0.0, 0.0), (4, 0.0, 90.0, 10.0, 0.0, 0.0)],
                                 "body_id long, mass double, x double, y double, vx double, vy double")
@@ -133,10 +137,7 @@ def _line_of_sight(h):
     return out
 
 
-def test_line_of_sight_known_and_buckets(spark):
-    df = spark.createDataFrame([(7, i, v) for i, v in enumerate([0.0, 2.0, 7.0, 6.0, 20.0])], "series_id long, idx long, height double")
-    got = [r.max_slope for r in SC.running_max_slope(df).orderBy("idx").collect()]
-    assert got == [0.0, 2.0, 3.5, 3.5, 5.0]
+def test_line_of_sight_does_not_depend_on_buckets(spark):
     rnd = random.Random(5)
     series = {s: [0.0] + [rnd.uniform(0, 100) for _ in range(rnd.randrange(1, 300))] for s in range(4)}
     rows = [(s, i, v) for s, h in series.items() for i, v in enumerate(h)]
