@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import output_dir
 from tessera.streaming import cells as ST
+from tessera.tables import table_path
 
 
 def stream_latest_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the edit log, keep each sheet's latest cell values and return the current table."""
     out = out_dir or output_dir(spark, "latest_values")
-    ST.run_latest_values(ST.read_edit_stream(spark, base_dir), f"{out}/updates", f"{out}/checkpoint")
+    ST.run_latest_values(ST.read_edit_stream(spark, base_dir, "cell_updates.parquet"), f"{out}/updates", f"{out}/checkpoint")
     return ST.current_values(spark, f"{out}/updates")
 
 
 def stream_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the edit log, append each cell's changes to a table and return it.
 
+    The files of a table are in no certain order, so those of one run are taken together and sorted.
     A run with the ``out_dir`` of an earlier one goes on where that stopped.
     """
     out = out_dir or output_dir(spark, "cell_changes")
-    ST.run_changes(ST.read_edit_stream(spark, base_dir), f"{out}/changes", f"{out}/checkpoint")
+    edits = ST.read_edit_table(spark, table_path(base_dir, "cell_updates"), batch_bytes=None)
+    ST.run_changes(edits, f"{out}/changes", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/changes")
 
 

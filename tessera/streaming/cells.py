@@ -32,15 +32,20 @@ CHANGE_SCHEMA = "sheet_id long, cell string, seq long, value string, ts timestam
 STATE_SCHEMA = "last_seq long, last_value string"
 
 
-def read_edit_stream(spark: SparkSession, folder: str, pattern: str = "cell_updates.parquet",
-                     batch_bytes: int = 1 << 27) -> DataFrame:
+def read_edit_stream(spark: SparkSession, folder: str, pattern: str = "*", batch_bytes: int | None = 1 << 27) -> DataFrame:
     """Stream the edit files in ``folder`` whose names match ``pattern``, oldest first.
 
     A micro-batch takes files of about ``batch_bytes`` together, and at least one, so that the first run over a
-    long log does not take all of it at once.
+    long log does not take all of it at once.  With None it takes all files there are.
     """
-    return (spark.readStream.schema(SCHEMAS["cell_updates"]).option("pathGlobFilter", pattern)
-            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(SCHEMAS["cell_updates"]).options(pathGlobFilter=pattern, **limit).parquet(folder)
+
+
+def read_edit_table(spark: SparkSession, path: str, batch_bytes: int | None = 1 << 27) -> DataFrame:
+    """Stream a table of edits that is one Parquet file or a folder of them."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return read_edit_stream(spark, f"{folder}/{{{name}}}", batch_bytes=batch_bytes)  # a stream takes a single file only by a pattern
 
 
 def latest_values(edits: DataFrame, cells: list[str] = CELLS, draft: str = "draft") -> DataFrame:
@@ -53,21 +58,20 @@ def latest_values(edits: DataFrame, cells: list[str] = CELLS, draft: str = "draf
 
 
 def _emit_changes(key, batches, state):
-    edits = pd.concat(list(batches), ignore_index=True).sort_values("update_id", kind="stable")
-    last_seq, last_value = state.get if state.exists else (None, None)
-    before = edits["seq"].cummax().shift()
-    if state.exists:
-        before = before.fillna(last_seq).clip(lower=last_seq)
-    edits = edits[before.isna() | (edits["seq"] > before)]
-    if edits.empty:
-        return
-    value = edits["value"].astype(object).where(edits["value"].notna(), None)
-    previous = value.shift()
-    previous.iloc[0] = last_value
-    changed = ~((value == previous) | (value.isna() & previous.isna()))
-    changed.iloc[0] |= not state.exists
-    state.update((int(edits["seq"].iloc[-1]), value.iloc[-1]))
-    yield edits.assign(value=value).loc[changed, ["sheet_id", "cell", "seq", "value", "ts"]]
+    parts = list(batches)
+    edits = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    known, (last_seq, last_value) = state.exists, state.get if state.exists else (None, None)
+    seqs, values = edits["seq"].tolist(), edits["value"].tolist()
+    changed = []
+    for at in edits["update_id"].to_numpy().argsort(kind="stable").tolist():
+        if known and seqs[at] <= last_seq:
+            continue
+        if not known or values[at] != last_value:
+            changed.append(at)
+        known, last_seq, last_value = True, seqs[at], values[at]
+    state.update((last_seq, last_value))
+    if changed:
+        yield edits[["sheet_id", "cell", "seq", "value", "ts"]].take(changed)
 
 
 def changes(edits: DataFrame) -> DataFrame:

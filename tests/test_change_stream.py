@@ -3,6 +3,7 @@
 import os
 import random
 
+from tessera.plans import cells as plans
 from tessera.streaming import cells
 
 
@@ -34,3 +35,13 @@ def test_changes_do_not_depend_on_batches_and_restarts(spark, scratch):
         found = sorted(((r.sheet_id, r.cell, r.seq, r.value) for r in spark.read.parquet(f"{scratch}/out").collect()), key=repr)
         assert found == plain_changes(edits[:200 * run + 200])
     assert len(os.listdir(f"{scratch}/checkpoint/commits")) >= 4
+
+
+def test_a_table_of_several_files_is_read_whole_and_in_order(spark, scratch):
+    rng = random.Random(7)
+    edits = [(n, rng.randrange(3), rng.choice("ab"), n, rng.choice(["x", "y", None]), None) for n in range(200)]
+    for at in (150, 50, 0, 100):  # written in another order than the edits were made in
+        rows = spark.createDataFrame(edits[at:at + 50], "update_id long, sheet_id long, cell string, seq long, value string, ts timestamp")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/cell_updates.parquet")
+    found = sorted(((r.sheet_id, r.cell, r.seq, r.value) for r in plans.stream_changes(spark, scratch).collect()), key=repr)
+    assert found == plain_changes(edits)
