@@ -12,7 +12,7 @@ from tessera.tables import table_path
 def stream_latest_values(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the edit log, keep each sheet's latest cell values and return the current table."""
     out = out_dir or output_dir(spark, "latest_values")
-    ST.run_latest_values(ST.read_edit_stream(spark, base_dir, "cell_updates.parquet"), f"{out}/updates", f"{out}/checkpoint")
+    ST.run_latest_values(ST.read_edit_table(spark, table_path(base_dir, "cell_updates")), f"{out}/updates", f"{out}/checkpoint")
     return ST.current_values(spark, f"{out}/updates")
 
 

@@ -45,3 +45,6 @@ def test_a_table_of_several_files_is_read_whole_and_in_order(spark, scratch):
         rows.coalesce(1).write.mode("append").parquet(f"{scratch}/cell_updates.parquet")
     found = sorted(((r.sheet_id, r.cell, r.seq, r.value) for r in plans.stream_changes(spark, scratch).collect()), key=repr)
     assert found == plain_changes(edits)
+    last = {(sheet, cell): value for _, sheet, cell, _, value, _ in edits}
+    latest = {r.sheet_id: (r.a, r.b) for r in plans.stream_latest_values(spark, scratch).collect()}
+    assert latest == {s: (last[s, "a"], last[s, "b"]) for s in range(3)}
