@@ -8,9 +8,7 @@ Similar sets share one of their first few shingles in any order that holds for a
 of their hashes needs no statistics, so one pass over the texts finds the lines that share such a
 shingle with another; all others are done.  The shingles of these lines are then ordered from rare to
 frequent, and lines meet at their rarest ones.  Lengths and positions rule out most pairs that meet,
-and the rest are verified on the full sets.  Lines are first compared with the earliest and with the
-most often copied line they meet at each shingle, which settles clusters of near copies in linear
-time; only lines left in doubt are compared with every line they meet.
+and the rest are verified on the full sets, so every pair of similar sets is found.
 """
 
 from __future__ import annotations
@@ -83,37 +81,27 @@ def can_match() -> Column:
             & (5 * F.col("b.n") >= 4 * F.col("a.n")) & (9 * room >= 4 * (F.col("a.n") + F.col("b.n"))))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each later line ``b`` of the pairs that has one, its earliest similar line ``a`` and the similarity."""
+def similar_lines(sets: DataFrame) -> DataFrame:
+    """``(a, b, similarity)``: all pairs of similar sets, by their lines; ``a`` comes before ``b``."""
+    rare = materialize(sets.select("line", F.size("set").alias("n"), first_few(rare_first(sets)).alias("rare")), "rare-shingles")
+    places = rare.select(F.posexplode("rare").alias("at", "shingle"), "line", "n")
+    shared = places.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
+    met = materialize(places.join(shared, "shingle").select("shingle", F.struct("line", "n", "at").alias("a")), "meeting-lines")
+    pairs = met.join(met.withColumnRenamed("a", "b"), "shingle").where(can_match())
     both = (pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
             .join(sets.select(F.col("line").alias("a"), F.col("set").alias("sa")), "a")
-            .join(sets.select(F.col("line").alias("b"), F.col("set").alias("sb")), "b"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    similarity = shared / (F.size("sa") + F.size("sb") - shared)
-    return (both.select("b", "a", similarity.alias("similarity")).where(F.col("similarity") >= 0.8)
-            .groupBy("b").agg(F.min(F.struct("a", "similarity")).alias("m")).select("b", "m.*"))
-
-
-def similar_lines(sets: DataFrame, copies: DataFrame) -> DataFrame:
-    """``(b, a, similarity)``: each line ``b`` of different sets that has an earlier similar one, and one such ``a``."""
-    rare = materialize(sets.select("line", F.size("set").alias("n"), first_few(rare_first(sets)).alias("rare")).join(copies, "line"), "rare-shingles")
-    places = rare.select(F.posexplode("rare").alias("at", "shingle"), "line", "n", "copies")
-    shared = places.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
-    met = materialize(places.join(shared, "shingle").select("shingle", "met", "copies", F.struct("line", "n", "at").alias("row")), "meeting-lines")
-    leads = met.groupBy("shingle").agg(F.array_distinct(F.array(F.min("row"), F.max_by("row", F.struct("copies", "row")))).alias("leads"))
-    led = met.join(leads, "shingle").select("shingle", F.col("row").alias("b"), F.explode("leads").alias("a"))
-    settled = materialize(verified(led.where(can_match()), sets), "settled-lines")
-    others = met.where("met > 2").select("shingle", F.col("row").alias("a"))
-    doubtful = (others.withColumnRenamed("a", "b")
-                .join(settled.select(F.col("b").alias("line")), F.col("b.line") == F.col("line"), "left_anti"))
-    return settled.unionByName(verified(doubtful.join(others, "shingle").where(can_match()), sets))
+            .join(sets.select(F.col("line").alias("b"), F.col("set").alias("sb")), "b")
+            .select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("shared"), (F.size("sa") + F.size("sb")).alias("sizes")))
+    return both.where("9 * shared >= 4 * sizes").select("a", "b", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, kept_doc_id, kept_line_no, similarity)`` for each line that repeats an earlier one.
+    """``(doc_id, line_no, kept_doc_id, kept_line_no, similarity, n_links)`` for each line that repeats an earlier one.
 
-    Lines come in the order of ``doc_id`` and ``line_no`` (from 0).  ``similarity`` is that with an earlier line.
-    Where that line repeats an even earlier one, and so on, the kept line is the first of them, which stays.
+    Lines come in the order of ``doc_id`` and ``line_no`` (from 0).  ``similarity`` is that with the most similar
+    earlier line.  ``n_links`` counts the different shingle sets that are similar to the line's own and come first in an
+    earlier line than that does.  All lines that chains of similar ones connect are a class, and the kept line is
+    the first of it, which stays.
     Null and empty texts and lines without a word give no row.  Rows that repeat a ``doc_id`` are one document;
     rows without one are not compared.  Other columns are ignored.
     """
@@ -122,24 +110,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Sets of up to three shingles are similar only to equal ones.
     low = F.when(F.size("set") > 3, first_few(F.col("set")))
     every = materialize(line_sets(lines).select("line", F.xxhash64("set").alias("key"), low.alias("low")), "lines")
-    first = materialize(every.groupBy("key").agg(F.min(F.struct("line", "low")).alias("m"), F.count("*").alias("copies"))
-                        .select("key", "m.*", "copies"), "first-lines")
+    first = materialize(every.groupBy("key").agg(F.min(F.struct("line", "low")).alias("m"))
+                        .select("key", "m.*"), "first-lines")
 
-    low = first.select("line", "copies", F.explode("low").alias("shingle"))
+    low = first.select("line", F.explode("low").alias("shingle"))
     shared = low.groupBy("shingle").count().where("count > 1").select("shingle")
-    open_lines = materialize(low.join(shared, "shingle", "left_semi").select("line", "copies").distinct(), "lines-that-meet")
+    open_lines = materialize(low.join(shared, "shingle", "left_semi").select("line").distinct(), "lines-that-meet")
     marked = docs.join(line_marks(open_lines.select("line.*")), "doc_id")
     again = (marked.select("doc_id", F.posexplode(F.arrays_zip(text_lines().alias("text"), F.split("marks", "").alias("mark"))).alias("line_no", "l"))
              .where("l.mark = '1'").select(F.struct("doc_id", "line_no").alias("line"), "l.text"))
-    similar = materialize(similar_lines(materialize(line_sets(again), "line-sets"), open_lines), "similar-lines")
+    similar = materialize(similar_lines(materialize(line_sets(again), "line-sets")), "similar-lines")
     kept = connected_components(similar, "a", "b").select(F.col("node").alias("b"), F.col("component").alias("kept"))
 
-    ends = similar.join(kept, "b").groupBy("b").agg(F.min("kept").alias("kept"), F.max("similarity").alias("similarity"))
+    ends = similar.groupBy("b").agg(F.max("similarity").alias("similarity"), F.count("*").alias("n_links")).join(kept, "b")
     copies = (every.select("line", "key").join(first.select("key", F.col("line").alias("b")), "key")
               .join(ends, "b", "left").where("line != b or kept is not null"))
     return (copies.select("line", F.coalesce("kept", "b").alias("kept"),
-                          F.when(F.col("line") != F.col("b"), 1.0).otherwise(F.col("similarity")).alias("similarity")).distinct()
-            .select("line.*", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "similarity"))
+                          F.when(F.col("line") != F.col("b"), 1.0).otherwise(F.col("similarity")).alias("similarity"),
+                          F.coalesce("n_links", F.lit(0)).alias("n_links")).distinct()
+            .select("line.*", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "similarity", "n_links"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:

@@ -57,6 +57,25 @@ def test_the_kept_line_is_the_one_that_stays(documents):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == {(i, 0) for i in range(1, 6)}
 
 
+def test_no_link_between_different_lines_is_lost(documents):
+    rows = noisy_lines(2)
+    first = {}
+    for place, s in sorted(((d, i), shingles(line)) for d, t in rows for i, line in enumerate(t.split("\n"))):
+        first.setdefault(s, place)
+    first.pop(frozenset(), None)
+    links = {s: [e for e in first if first[e] < first[s] and 10 * len(s & e) >= 8 * len(s | e)] for s in first}
+    kept = {s: first[s] for s in first}
+    while any(kept[s] != kept[e] for s in links for e in links[s]):
+        for s in links:
+            for e in links[s]:
+                kept[s] = kept[e] = min(kept[s], kept[e])
+    assert max(map(len, links.values())) > 2
+    text = {(d, i): shingles(line) for d, t in rows for i, line in enumerate(t.split("\n"))}
+    for r in line_dedup.repeated_lines(documents(rows)).collect():
+        own = text[r.doc_id, r.line_no]
+        assert r.n_links == len(links[own]) and (r.kept_doc_id, r.kept_line_no) == kept[own]
+
+
 def test_short_lines_are_reported_but_not_cut(documents):
     docs = documents([(1, "Yes\nno  comment"), (2, "yes\nNo comment\nnot this")])
     assert {(r.doc_id, r.line_no, r.kept_line_no) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0, 0), (2, 1, 1)}
