@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ END_OF_DOCUMENT = 1
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 BYTES_AT_ONCE = 1 << 22
+PIECES_AT_ONCE = 1024
 
 
 @cache
@@ -120,29 +122,36 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, with_ids: bool =
                + ", ids array<int>" * with_ids)
     names = [c.split()[0] for c in columns.split(", ")]
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        *numbers, ids = zip(*rows, strict=True)
+        arrays = [pa.array(n, pa.int64()) for n in numbers]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))))
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(ranks_path).encode_to_numpy
-        texts = ((d, t or "") for b in batches for d, t in zip(b["doc_id"].astype(object), b["text"], strict=True))
+        texts = ((d.as_py(), t.as_py() or "") for b in batches for d, t in zip(b["doc_id"], b["text"], strict=True))
         tokens = ((d, np.append(encode(t, allowed_special="all"), END_OF_DOCUMENT).astype("<u4")) for d, t in texts)
         rows, first = [], TaskContext.get().partitionId() << 40
         for sequence, row in enumerate(fill(tokens, length), first):
             offset = 0
             for doc, start, ids, total in row:
-                rows.append((None if pd.isna(doc) else int(doc), start, len(ids), zlib.crc32(ids.tobytes()), total, sequence, offset,
-                             ids.astype(np.int32))[:len(names)])
+                rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), total, sequence, offset, ids if with_ids else None))
                 offset += len(ids)
-            if len(rows) >= 4096:
-                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            if len(rows) >= PIECES_AT_ONCE:
+                yield table(rows)
                 rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield table(rows)
 
     tie = F.xxhash64("doc_id")  # spreads documents that share a place
     turn = [(F.monotonically_increasing_id() % passes).alias("turn")] if passes > 1 else []
     place = ["turn"] * len(turn) + ["key", "tie"]
     return (docs.select("doc_id", "text", *turn).select("*", curve_key("text").alias("key"), tie.alias("tie"))
             .repartitionByRange(*place).sortWithinPartitions(*place, "doc_id").select("doc_id", "text")
-            .mapInPandas(pieces, columns))
+            .mapInArrow(pieces, columns))
 
 
 def default_ranks() -> str:
