@@ -1,8 +1,8 @@
-"""Palettes for colour quantization: all images are fitted together by Lloyd's algorithm.
+"""Palettes for colour quantization by Lloyd's algorithm.
 
-An image is cut into at most sixteen chunks of distinct colours with their counts, so a large one is
-spread over many tasks.  In a round every chunk adds up its colours by nearest palette entry, and the
-sums of an image's chunks move the entries.  Each palette stops by itself.
+An image is cut into at most sixteen chunks of distinct colours with their counts.  Up to a million colours are
+fitted in one task, a palette at a time.  Images with more are spread over many tasks: in a round every chunk adds
+up its colours by nearest palette entry, and the sums of an image's chunks move the entries.  Each palette stops by itself.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from tessera.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed copy
 
 ROUNDS_PER_JOB = 5
-COLOURS_AT_ONCE = 1 << 16
+IMAGE_COLOURS = 1 << 20
+COLOURS_PER_TASK = 1 << 15
+COLOURS_AT_ONCE = 1 << 12
+ROUNDING = 1e-9
 STATE = "palette array<double>, rounds int, snr double, reached boolean, done boolean"
 
 
@@ -35,57 +38,91 @@ def colour_chunks(pixels: DataFrame, packed: str) -> DataFrame:
             .select("image_id", *[F.col(f"c.{c}").alias(c) for c in "rgbw"]))
 
 
-def entry_sums(points: np.ndarray, weights: np.ndarray, palette: np.ndarray) -> np.ndarray:
-    """Count and channel sums per entry of the points nearest to it, then the points' summed norms and distances."""
-    k = len(palette)
-    total, signal, noise = np.zeros((4, k)), 0.0, 0.0
-    for start in range(0, len(points), COLOURS_AT_ONCE):
-        p, w = points[start:start + COLOURS_AT_ONCE], weights[start:start + COLOURS_AT_ONCE]
-        dr, dg, db = (p[:, None, c] / 256.0 - palette[None, :, c] for c in range(3))
-        distance = (dr * dr + dg * dg) + db * db
-        nearest = distance.argmin(axis=1)
-        total += [np.bincount(nearest, w * values, k) for values in (1, *p.T)]  # whole numbers, so the order of addition is no matter
-        signal += w @ np.sqrt((p * p).sum(axis=1)) / 256.0
-        noise += w @ np.sqrt(distance.min(axis=1))
-    return np.append(total.ravel(), (signal, noise))
+class Colours:
+    """Weighted colours that remember their nearest palette entry and how near any other can be by now.
+
+    Entries move less and less, so after a few rounds most colours need only the distance to their own.
+    """
+
+    def __init__(self, channels: list[np.ndarray], weights: np.ndarray) -> None:
+        self.at = [c / 256.0 for c in channels]
+        self.totals = [weights, *(weights * c for c in channels)]
+        self.signal = weights @ np.sqrt(sum(c * c for c in self.at))
+        self.nearest, self.others = np.zeros(len(weights), np.int64), np.full(len(weights), -1.0)
+        self.palette = None
+
+    def entry_sums(self, palette: np.ndarray) -> np.ndarray:
+        """Count and channel sums per entry of the colours nearest to it, then the colours' summed norms and distances."""
+        if self.palette is not None:
+            self.others -= np.sqrt(((palette - self.palette) ** 2).sum(axis=1).max())
+        self.palette = palette
+        dr, dg, db = (c - e[self.nearest] for c, e in zip(self.at, palette.T, strict=True))
+        distance = np.sqrt((dr * dr + dg * dg) + db * db)
+        unsure = np.flatnonzero(distance >= self.others - ROUNDING)
+        for start in range(0, len(unsure), COLOURS_AT_ONCE):
+            some = unsure[start:start + COLOURS_AT_ONCE]
+            dr, dg, db = (c[some, None] - e for c, e in zip(self.at, palette.T, strict=True))
+            squares = (dr * dr + dg * dg) + db * db
+            best, row = squares.argmin(axis=1), np.arange(len(some))
+            self.nearest[some], distance[some] = best, np.sqrt(squares[row, best])
+            squares[row, best] = np.inf
+            self.others[some] = np.sqrt(squares.min(axis=1))
+        sums = [np.bincount(self.nearest, t, len(palette)) for t in self.totals]  # whole numbers, so the order of addition is no matter
+        return np.concatenate([*sums, (self.signal, self.totals[0] @ distance)])
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def chunk_sums(r: pd.Series, g: pd.Series, b: pd.Series, w: pd.Series, palette: pd.Series) -> pd.Series:
-    return pd.Series([entry_sums(np.stack(c[:3], axis=1).astype(float), np.asarray(c[3], float), np.reshape(c[4], (-1, 3)))
+    return pd.Series([Colours([np.asarray(x, float) for x in c[:3]], np.asarray(c[3], float)).entry_sums(np.reshape(c[4], (-1, 3)))
                       for c in zip(r, g, b, w, palette, strict=True)])
 
 
-def after_round(number: int, eta: float, target: float | None, max_rounds: int):
-    """The state of each palette after round ``number``.
+def moved(palette: np.ndarray, rounds: int, sums: np.ndarray, number: int, eta: float, target: float | None, max_rounds: int) -> tuple:
+    """The state of a palette after round ``number``.
 
     The sums also measure the palette before it moves, so a target ratio is checked one round later.
     """
+    *total, signal, noise = sums
+    snr = signal / noise if noise else None
+    good = target is not None and (snr is None or snr >= target)
+    if number > max_rounds or good and number > 1:
+        return palette, rounds, snr, good, True
+    n, *channels = np.reshape(total, (4, -1))
+    before = np.reshape(palette, (-1, 3))
+    means = np.stack(channels, axis=1) / np.maximum(n, 1)[:, None] / 256.0
+    after = np.where(n[:, None] > 0, means, before)
+    still = bool((((after - before) ** 2).sum(axis=1) <= eta).all())
+    return after.ravel(), number, snr, good and still, still or target is None and number == max_rounds
+
+
+def after_round(number: int, eta: float, target: float | None, max_rounds: int):
+    """Move each palette that is not done by the sums of its image's chunks."""
 
     @F.pandas_udf(STATE)
     def move(state: pd.DataFrame, sums: pd.Series) -> pd.DataFrame:
-        rows = []
-        for old, parts in zip(state.itertuples(index=False), sums, strict=True):
-            if old.done:
-                rows.append(tuple(old))
-                continue
-            *total, signal, noise = np.sum(np.stack(list(parts)), axis=0)
-            snr = signal / noise if noise else None
-            good = target is not None and (snr is None or snr >= target)
-            if number > max_rounds or good and number > 1:
-                rows.append((old.palette, old.rounds, snr, good, True))
-                continue
-            n, *channels = np.reshape(total, (4, -1))
-            before = np.reshape(old.palette, (-1, 3))
-            means = np.stack(channels, axis=1) / np.maximum(n, 1)[:, None] / 256.0
-            palette = np.where(n[:, None] > 0, means, before)
-            still = bool((((palette - before) ** 2).sum(axis=1) <= eta).all())
-            rows.append((palette.ravel(), number, snr, good and still, still or target is None and number == max_rounds))
+        rows = [tuple(old) if old.done else moved(old.palette, old.rounds, np.sum(np.stack(list(parts)), axis=0), number, eta, target, max_rounds)
+                for old, parts in zip(state.itertuples(index=False), sums, strict=True)]
         return pd.DataFrame(rows, columns=["palette", "rounds", "snr", "reached", "done"])
 
     return move
 
 
+def all_rounds(eta: float, target: float | None, max_rounds: int):
+    """Fit one palette to all chunks of its image."""
+
+    def fit(chunks: pd.DataFrame) -> pd.DataFrame:
+        *channels, weights = (np.concatenate(chunks[c].tolist()).astype(float) for c in "rgbw")
+        colours, number = Colours(channels, weights), 0
+        state = chunks.palette.iloc[0], 0, None, False, False
+        while not state[-1]:
+            number += 1
+            state = moved(*state[:2], colours.entry_sums(np.reshape(state[0], (-1, 3))), number, eta, target, max_rounds)
+        return pd.DataFrame([(chunks.image_id.iloc[0], chunks.seeding.iloc[0], *state)],
+                            columns=["image_id", "seeding", "palette", "rounds", "snr", "reached", "done"])
+
+    return fit
+
+
 def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = 0.01, target_snr: float | None = None, max_rounds: int = 100,
                  packed: str = "rgba") -> DataFrame:
     """A palette per image and kind of seeds: ``image_id, seeding, palette, rounds, snr, reached``.
@@ -98,11 +135,20 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = 0.01, target_
     """
     colours = materialize(colour_chunks(pixels, packed), "colours")
     entry = F.struct("seed_no", F.array(*[F.col(c) / 256.0 for c in "rgb"]).alias("e"))
-    state = materialize(seeds.groupBy("image_id", "seeding").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-                        .select("image_id", "seeding", F.flatten("entries.e").alias("palette"), F.lit(0).alias("rounds"),
-                                F.lit(None).cast("double").alias("snr"), F.lit(False).alias("reached"), F.lit(False).alias("done")), "palettes")
+    state = (seeds.groupBy("image_id", "seeding").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+             .select("image_id", "seeding", F.flatten("entries.e").alias("palette"), F.lit(0).alias("rounds"),
+                     F.lit(None).cast("double").alias("snr"), F.lit(False).alias("reached"), F.lit(False).alias("done")))
     eta, passes = (eta, max_rounds) if target_snr is None else (0.0, max_rounds + 1)
-    fitted = []
+    sizes = colours.groupBy("image_id").agg(F.sum(F.size("w")).alias("n"))
+    state = materialize(state.join(sizes, "image_id"), "palettes")
+    in_one = F.col("n") <= IMAGE_COLOURS
+    work, spread = state.agg(F.sum(F.when(in_one, F.col("n"))), F.count_if(~in_one)).first()
+    whole = (colours.join(state.where(in_one).select("image_id", "seeding", "palette"), "image_id")
+             .repartition((work or 0) // COLOURS_PER_TASK + 1, "image_id", "seeding").groupBy("image_id", "seeding")
+             .applyInPandas(all_rounds(eta, target_snr, max_rounds), f"image_id {dict(state.dtypes)['image_id']}, seeding string, {STATE}"))
+    fitted, state = [materialize(whole, "fitted")], state.where(~in_one).drop("n")
+    if not spread:
+        return fitted[0].drop("done")
     for first in range(1, passes + 1, ROUNDS_PER_JOB):
         for number in range(first, min(first + ROUNDS_PER_JOB, passes + 1)):
             old = F.struct("palette", "rounds", "snr", "reached", "done").alias("old")

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tessera.operators import raster
+from tessera.operators import palettes, raster
 from tessera.operators.palettes import fit_palettes, palette_entries
 
 
@@ -68,3 +68,24 @@ def test_fit_equals_a_plain_one(spark, target, max_rounds):
 def test_lattice_seeds(spark):
     seeds = raster.lattice_seeds(spark.createDataFrame([(5,), (5,)], "image_id long")).orderBy("seed_no").collect()
     assert [(s.r, s.g, s.b) for s in seeds] == [(64 * (i // 8), 64 * (i // 2 % 4), 128 * (i % 2)) for i in range(32)]
+
+
+def test_only_a_large_image_takes_a_job_for_each_few_rounds(spark, monkeypatch):
+    images = {1: made_up_image(4, 400, 40), 2: made_up_image(5, 90, 12)}
+    rows = [(i, n, 0, (r << 24 | g << 16 | b << 8 | 255) - (1 << 32 if r > 127 else 0)) for i, im in images.items() for n, (r, g, b) in enumerate(im)]
+    pixels = spark.createDataFrame(rows, "image_id long, x int, y int, rgba int")
+    seeds = spark.createDataFrame([(i, "first", at, *im[at]) for i, im in images.items() for at in range(6)],
+                                  "image_id long, seeding string, seed_no int, r int, g int, b int")
+    written, write = [], palettes.materialize
+    monkeypatch.setattr(palettes, "materialize", lambda df, tag: written.append(tag) or write(df, tag))
+    small = {r.image_id: r for r in fit_palettes(pixels, seeds, target_snr=1000.0).collect()}
+    assert len(written) < 4
+    monkeypatch.setattr(palettes, "IMAGE_COLOURS", 200)
+    monkeypatch.setattr(palettes, "ROUNDS_PER_JOB", 2)
+    large = {r.image_id: r for r in fit_palettes(pixels, seeds, target_snr=1000.0).collect()}
+    assert set(small) == set(large) == {1, 2}
+    for i, im in images.items():
+        palette, _, snr, _ = plain_fit(im, im[:6], 0, 1000.0, 100)
+        for r in (small[i], large[i]):
+            assert r.palette == pytest.approx([c for e in palette for c in e]) and r.snr == pytest.approx(snr) and not r.reached
+        assert small[i].rounds == large[i].rounds > 2
