@@ -4,18 +4,18 @@ A line is the set of its lower-cased five-word shingles; one of fewer words is a
 line is removed when its Jaccard similarity with an earlier one is at least 0.8.  Equal sets are joined
 once, through their first line.
 
-Similar sets share one of their first few shingles in any order that holds for all lines.  The order
-of their hashes needs no statistics, so one pass over the texts finds the lines that share such a
-shingle with another; all others are done.  The shingles of these lines are then ordered from rare to
-frequent, and lines meet at their rarest ones.  Lengths and positions rule out most pairs that meet,
-and the rest are verified on the full sets, so every pair of similar sets is found.
+Similar sets share at least three of their first few shingles in any order that holds for all lines.
+The order of their hashes needs no statistics, so one pass over the texts finds the lines that have three
+such shingles in common with others; all others are done.  The shingles of these lines are then ordered
+from rare to frequent, and lines meet at their rarest ones.  Lengths and positions rule out most pairs that
+meet, and the rest are verified on the full sets, so every pair of similar sets is found.
 """
 
 from __future__ import annotations
 
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -26,6 +26,8 @@ BLANKS = r" \t\x0B\f\r"
 SHINGLE_WORDS = 5
 RANGE_BITS = 16
 HASH_BITS = 56
+MEETINGS = 3
+MAX_FILTER_BITS = 1 << 28
 
 
 def text_lines() -> Column:
@@ -47,9 +49,12 @@ def line_sets(lines: DataFrame) -> DataFrame:
     return shingles.select("line", F.explode(F.array(F.sort_array(F.array_distinct(hashes)))).alias("set"))
 
 
-def first_few(of: Column) -> Column:
-    """So many first members of a set that a similar one in the same order has one of them among its own."""
-    return F.slice(of, 1, F.floor(F.size("set") / 5).cast("int") + 1)
+def first_few(of: Column, common: int) -> Column:
+    """So many first members of a set that a similar one in the same order has ``common`` of them among its own.
+
+    A set of n members lacks at most n / 5 of them in a similar one.  ``common`` is at most the number of members.
+    """
+    return F.slice(of, 1, F.floor(F.size("set") / 5).cast("int") + common)
 
 
 def line_marks(lines: DataFrame) -> DataFrame:
@@ -75,19 +80,22 @@ def rare_first(sets: DataFrame) -> Column:
 
 
 def can_match() -> Column:
-    """Whether lengths and positions of ``a`` and ``b`` leave room for a similarity of 0.8."""
-    room = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    return ((F.col("a.line") < F.col("b.line")) & (5 * F.col("a.n") >= 4 * F.col("b.n"))
-            & (5 * F.col("b.n") >= 4 * F.col("a.n")) & (9 * room >= 4 * (F.col("a.n") + F.col("b.n"))))
+    """Whether ``a`` and ``b`` can be similar if the shingle at which they meet is the first that they share.
+
+    Similar sets of n and m members differ in at most (n + m) / 9, and all members before the first shared one differ.
+    If the shingles just before this one are equal too, the lines meet there already.
+    """
+    return ((F.col("a.line") < F.col("b.line")) & (5 * F.col("a.n") >= 4 * F.col("b.n")) & (5 * F.col("b.n") >= 4 * F.col("a.n"))
+            & (9 * (F.col("a.at") + F.col("b.at")) <= F.col("a.n") + F.col("b.n"))
+            & ~F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False)))
 
 
 def similar_lines(sets: DataFrame) -> DataFrame:
     """``(a, b, similarity)``: all pairs of similar sets, by their lines; ``a`` comes before ``b``."""
-    rare = materialize(sets.select("line", F.size("set").alias("n"), first_few(rare_first(sets)).alias("rare")), "rare-shingles")
-    places = rare.select(F.posexplode("rare").alias("at", "shingle"), "line", "n")
-    shared = places.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
-    met = materialize(places.join(shared, "shingle").select("shingle", F.struct("line", "n", "at").alias("a")), "meeting-lines")
-    pairs = met.join(met.withColumnRenamed("a", "b"), "shingle").where(can_match())
+    rare = materialize(sets.select("line", F.size("set").alias("n"), first_few(rare_first(sets), 1).alias("rare")), "rare-shingles")
+    places = (rare.select(F.posexplode("rare").alias("at", "shingle"), "line", "n", "rare")
+              .select("shingle", "line", "n", "at", F.get("rare", F.col("at") - 1).alias("before")))
+    pairs = places.alias("a").join(places.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & can_match())
     both = (pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
             .join(sets.select(F.col("line").alias("a"), F.col("set").alias("sa")), "a")
             .join(sets.select(F.col("line").alias("b"), F.col("set").alias("sb")), "b")
@@ -95,6 +103,29 @@ def similar_lines(sets: DataFrame) -> DataFrame:
     return both.where("9 * shared >= 4 * sizes").select("a", "b", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
 
 
+def lines_that_meet(every: DataFrame) -> DataFrame:
+    """``(line)``: the first line of each set that has ``MEETINGS`` of its ``low`` shingles in common with other sets."""
+    low = every.where("low is not null").groupBy("key").agg(F.first("low").alias("low")).select("key", F.explode("low").alias("shingle"))
+    shared = low.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    keys = shared.groupBy("key").count().where(F.col("count") >= MEETINGS).select("key")
+    return every.select("key", "line").join(keys, "key").groupBy("key").agg(F.min("line").alias("line")).select("line").distinct()
+
+
+def only(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``line`` is among the ``wanted``, which are distinct.
+
+    A broadcast bitmap of bounded size first drops nearly all others, so that their texts are not shuffled.  (A semi join would be
+    moved before that filter.)
+    """
+    bits = min(16 * wanted.count() + 64, MAX_FILTER_BITS)
+    spot = F.pmod(F.xxhash64("line"), F.lit(bits))
+    word, bit = F.shiftright(spot, 6).alias("word"), spot.bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    bitmap = wanted.select(word, bit).groupBy("word").agg(F.bit_or(one).alias("bits"))
+    near = lines.select("*", word, bit).join(F.broadcast(bitmap), "word").where(F.getbit("bits", "bit") == 1)
+    return near.select(*lines.columns).join(wanted, "line")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, kept_doc_id, kept_line_no, similarity, n_links)`` for each line that repeats an earlier one.
 
@@ -108,22 +139,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     lines = docs.select("doc_id", F.posexplode(text_lines()).alias("line_no", "text")).select(F.struct("doc_id", "line_no").alias("line"), "text")
     # Sets of up to three shingles are similar only to equal ones.
-    low = F.when(F.size("set") > 3, first_few(F.col("set")))
+    low = F.when(F.size("set") > 3, first_few(F.col("set"), MEETINGS))
     every = materialize(line_sets(lines).select("line", F.xxhash64("set").alias("key"), low.alias("low")), "lines")
-    first = materialize(every.groupBy("key").agg(F.min(F.struct("line", "low")).alias("m"))
-                        .select("key", "m.*"), "first-lines")
-
-    low = first.select("line", F.explode("low").alias("shingle"))
-    shared = low.groupBy("shingle").count().where("count > 1").select("shingle")
-    open_lines = materialize(low.join(shared, "shingle", "left_semi").select("line").distinct(), "lines-that-meet")
-    marked = docs.join(line_marks(open_lines.select("line.*")), "doc_id")
-    again = (marked.select("doc_id", F.posexplode(F.arrays_zip(text_lines().alias("text"), F.split("marks", "").alias("mark"))).alias("line_no", "l"))
-             .where("l.mark = '1'").select(F.struct("doc_id", "line_no").alias("line"), "l.text"))
-    similar = materialize(similar_lines(materialize(line_sets(again), "line-sets")), "similar-lines")
+    open_lines = materialize(lines_that_meet(every), "lines-that-meet")
+    similar = materialize(similar_lines(materialize(line_sets(only(lines, open_lines)), "line-sets")), "similar-lines")
     kept = connected_components(similar, "a", "b").select(F.col("node").alias("b"), F.col("component").alias("kept"))
 
     ends = similar.groupBy("b").agg(F.max("similarity").alias("similarity"), F.count("*").alias("n_links")).join(kept, "b")
-    copies = (every.select("line", "key").join(first.select("key", F.col("line").alias("b")), "key")
+    first = every.groupBy("key").agg(F.min("line").alias("b"))
+    copies = (every.select("line", "key").join(first, "key")
               .join(ends, "b", "left").where("line != b or kept is not null"))
     return (copies.select("line", F.coalesce("kept", "b").alias("kept"),
                           F.when(F.col("line") != F.col("b"), 1.0).otherwise(F.col("similarity")).alias("similarity"),

@@ -76,6 +76,15 @@ def test_no_link_between_different_lines_is_lost(documents):
         assert r.n_links == len(links[own]) and (r.kept_doc_id, r.kept_line_no) == kept[own]
 
 
+def test_lines_that_share_only_a_phrase_are_not_read_again(documents, monkeypatch):
+    rows = [(d, " ".join([f"a{d}w{i}" for i in range(30)] + ["all", "rights", "are", "reserved", "here"] + [f"b{d}w{i}" for i in range(5)])) for d in range(60)]
+    rows.append((60, rows[7][1] + " again"))
+    tables, write = {}, line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda df, tag: tables.setdefault(tag, write(df, tag)))
+    assert [(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(documents(rows)).collect()] == [(60, 7)]
+    assert {r.line.doc_id for r in tables["line-sets"].collect()} == {7, 60}
+
+
 def test_short_lines_are_reported_but_not_cut(documents):
     docs = documents([(1, "Yes\nno  comment"), (2, "yes\nNo comment\nnot this")])
     assert {(r.doc_id, r.line_no, r.kept_line_no) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0, 0), (2, 1, 1)}
